@@ -47,21 +47,22 @@ def build_session(app_name: str = "quarry", master: str | None = None, shuffle_p
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or a directory already set on the context). If neither is set and the
-    session runs in local mode, a fresh folder is made and registered; on a cluster the setting is required.
+    Uses the context's checkpoint directory, else ``spark.checkpoint.dir`` from the configuration. If
+    neither is set and the session runs in local mode, a fresh folder is made and registered; on a
+    cluster the setting is required.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach before running jobs that write")
-    root = tempfile.mkdtemp(prefix="quarry-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    return spark.sparkContext.getCheckpointDir() or root
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or sc.getConf().get(CHECKPOINT_DIR_CONF, None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach before running jobs that write")
+        configured = tempfile.mkdtemp(prefix="quarry-")
+    sc.setCheckpointDir(configured)
+    return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
