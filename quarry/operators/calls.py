@@ -22,10 +22,13 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION, value
                     keep_value: bool = False) -> DataFrame:
     """``keep`` columns, the five call columns and ``is_bad`` for every message.
 
-    With ``keep_value`` the raw payload is kept too, for writing rejects.
+    With ``keep_value`` the raw payload is kept too, for writing rejects. Each payload is parsed once:
+    the parse sits in a one-row-per-message generator, which later filters on the decoded fields
+    cannot be folded into (without it the optimizer would repeat the JSON parse inside every
+    predicate that reads a field).
     """
     parsed = messages.select(*keep, *([value_col] if value_col not in keep else []),
-                             parse_call_json(value_col).alias("_msg"))
+                             F.explode(F.array(parse_call_json(value_col))).alias("_msg"))
     calls = parsed.select("*", *decoded_call_columns(F.col("_msg")))
     bad = is_bad_call(F.col("_msg"), F.col("call_time"), F.col("call_duration")) | ~ends_as_object(F.col(value_col))
     flagged = calls.withColumn(BAD, F.coalesce(bad, F.lit(True)))
