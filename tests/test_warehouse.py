@@ -1,6 +1,7 @@
 """Table and file writes: matching by position or name, partition routing, codecs and reloads."""
 
 import glob
+import re
 import os
 import uuid
 
@@ -69,7 +70,8 @@ def test_partitioned_append_routes_by_value_and_prunes(spark, tmp_path, calls):
     one = back.where(F.col("impi_from_location") == "beijing ")
     assert one.count() == 2
     plan = plan_text(one)
-    assert "PartitionFilters: [isnotnull(impi_from_location)" in plan and "beijing " in plan
+    assert re.search(r"PartitionFilters: \[isnotnull\(impi_from_location#\d+\), \(impi_from_location#\d+ = beijing \)\]",
+                     plan)
     assert back.where(F.col("impi_from_location").isNull()).count() == 2
 
 
