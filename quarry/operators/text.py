@@ -88,12 +88,15 @@ def top_clean_hashed_words(lines: DataFrame, k: int = 5, symbols: Iterable[str]
 def top_words_with_empty_count(lines: DataFrame, k: int = 5, line_col: str = "line") -> DataFrame:
     """``cnt, word, empty_tokens``: the top words and the number of empty tokens dropped.
 
-    One aggregation counts every token, the empty one included; the top-k and the empty-token count
-    are both read from it (the scalar subquery reuses the same shuffle).
+    One aggregation counts every token, the empty one included, and both results read that same
+    aggregation: the empty-token count is a conditional sum over it (a scalar subquery), and the top-k
+    ranks the empty token last and drops it after the limit. Neither branch filters below the
+    aggregation, so the two share one scan and one shuffle (the subquery reuses the exchange).
     """
     counts = token_counts(lines, line_col)
-    empty = counts.where(F.col("word") == "").select(F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint"))
-    top = top_k(counts.where(F.col("word") != ""), k, "word")
+    is_empty = F.col("word") == ""
+    empty = counts.select(F.coalesce(F.sum(F.when(is_empty, F.col("cnt"))), F.lit(0)).cast("bigint"))
+    top = counts.orderBy(is_empty.asc(), F.desc("cnt"), F.asc("word")).limit(k).where(~is_empty)
     return top.select("cnt", "word", empty.scalar().alias("empty_tokens"))
 
 

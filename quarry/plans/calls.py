@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.calls import CALL_COLUMNS, POSITION
 from quarry.operators import calls as ops
+from quarry.operators.parallel import spread_if_narrow
 from quarry.plans import read
 from quarry.session import scratch_path
 
@@ -118,7 +119,7 @@ SELECT '{' || concat_ws(',',
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return read(spark, root, "call_messages")
+    return spread_if_narrow(read(spark, root, "call_messages"))
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.random import uniform_int
 from quarry.operators import partitions, text
 from quarry.operators.keyed import max_of_partial_sums
+from quarry.operators.parallel import spread_if_narrow
 from quarry.plans import read
 from quarry.session import scratch_path
 
@@ -58,7 +59,7 @@ WHERE word <> '' AND NOT contains(word, chr(13)) GROUP BY word
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read(spark, root, "article_lines")
+    return spread_if_narrow(read(spark, root, "article_lines"))
 
 
 def top_words(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

@@ -53,3 +53,10 @@ def test_salary_report_shuffles_each_side_once(spark, root):
     plan = plan_text(staff.salary_report_by_gender(spark, root), "simple")
     assert plan.count("Exchange hashpartitioning(id") == 1
     assert plan.count("Exchange hashpartitioning(salary_id") == 1
+
+
+def test_empty_token_count_reuses_the_word_count_shuffle(spark, root):
+    df = words.top_words_with_empty_count(spark, root)
+    df.collect()
+    plan = plan_text(df)
+    assert "ReusedExchange" in plan
