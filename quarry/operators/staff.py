@@ -19,13 +19,13 @@ def salary_report(employees: DataFrame, salaries: DataFrame) -> DataFrame:
     """``gender, sum_salary, avg_salary`` over the distinct, complete joined rows.
 
     Distinct joined rows are exactly the join of the distinct rows of each side, and a joined row is
-    complete exactly when both of its halves are, so each side is cleaned first. Each side is shuffled
-    once by id; the deduplication runs inside that partitioning and the join reuses it.
+    complete exactly when both of its halves are, so each side is cleaned first. Deduplication is an
+    aggregation that collapses copies inside each task before the shuffle, so a row repeated many
+    times costs one row per task; the join then sits directly on its shuffles by id, where adaptive
+    execution can split an id that is still heavy.
     """
-    emp = (employees.select("id", "name", "age", "gender").na.drop()
-           .repartition("id").dropDuplicates())
-    sal = (salaries.select(F.col("id").alias("salary_id"), "salary").na.drop()
-           .repartition("salary_id").dropDuplicates())
+    emp = employees.select("id", "name", "age", "gender").na.drop().dropDuplicates()
+    sal = salaries.select(F.col("id").alias("salary_id"), "salary").na.drop().dropDuplicates()
     joined = emp.join(sal, emp["id"] == sal["salary_id"], "inner")
     return (joined.groupBy("gender")
             .agg(F.sum("salary").cast("bigint").alias("sum_salary"), F.avg("salary").alias("avg_salary"))

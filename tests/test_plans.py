@@ -49,10 +49,11 @@ def test_message_json_parsed_once(spark, root):
     assert plan.count("from_json(") == 1
 
 
-def test_salary_report_shuffles_each_side_once(spark, root):
+def test_salary_report_deduplicates_before_shuffling(spark, root):
     plan = plan_text(staff.salary_report_by_gender(spark, root), "simple")
-    assert plan.count("Exchange hashpartitioning(id") == 1
-    assert plan.count("Exchange hashpartitioning(salary_id") == 1
+    # partial (map-side) aggregations over all columns of each side come before their exchanges
+    assert "HashAggregate(keys=[id#" in plan and "HashAggregate(keys=[salary_id#" in plan
+    assert plan.count("functions=[])") >= 4
 
 
 def test_empty_token_count_reuses_the_word_count_shuffle(spark, root):
