@@ -112,6 +112,27 @@ def calls_between_locations(calls: DataFrame, subscribers: DataFrame) -> DataFra
             .agg(F.sum("n").cast("bigint").alias("calls")))
 
 
+def calls_to_unknown_numbers(calls: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """``location, calls``: calls per caller province whose callee is not a subscriber.
+
+    Calls are counted per (province, callee) before the anti join, so a much-called number costs one
+    row per province.
+    """
+    pairs = (calls.where(F.col("impi_to").isNotNull())
+             .groupBy(F.col("impi_from_location").alias("location"), "impi_to")
+             .agg(F.count(F.lit(1)).alias("n")))
+    known = subscribers.select(F.col("impi").alias("impi_to"))
+    return (pairs.join(known, "impi_to", "left_anti")
+            .groupBy("location").agg(F.sum("n").cast("bigint").alias("calls")))
+
+
+def location_spellings(calls: DataFrame) -> DataFrame:
+    """``raw, normalized, calls``: each caller-province spelling, its upper-cased trimmed form and its use."""
+    return (calls.groupBy(F.col("impi_from_location").alias("raw"))
+            .agg(F.count(F.lit(1)).alias("calls"))
+            .select("raw", F.upper(F.trim("raw")).alias("normalized"), "calls"))
+
+
 def utc_day(epoch_ms: str) -> F.Column:
     """UTC calendar date of epoch milliseconds, independent of the session time zone."""
     ms = F.col(epoch_ms)

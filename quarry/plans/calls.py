@@ -118,6 +118,18 @@ SELECT '{' || concat_ws(',',
 """
 
 
+CALLS_TO_UNKNOWN_NUMBERS_SQL = """
+SELECT h.impi_from_location AS location, CAST(count(*) AS BIGINT) AS calls FROM call_history h
+WHERE h.impi_to IS NOT NULL AND NOT EXISTS (SELECT 1 FROM subscribers s WHERE s.impi = h.impi_to)
+GROUP BY h.impi_from_location
+"""
+
+LOCATION_SPELLINGS_SQL = """
+SELECT impi_from_location AS raw, upper(trim(impi_from_location, ' ')) AS normalized, CAST(count(*) AS BIGINT) AS calls
+FROM call_history GROUP BY impi_from_location
+"""
+
+
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     return spread_if_narrow(read(spark, root, "call_messages"))
 
@@ -217,3 +229,13 @@ def dedupe_call_history(spark: SparkSession, root: str) -> DataFrame:
 def encode_calls_json(spark: SparkSession, root: str) -> DataFrame:
     """Every landed call as the JSON message the producer sends."""
     return ops.encode_calls(_history(spark, root))
+
+
+def calls_to_unknown_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Calls per caller province to numbers that are not in the subscriber table."""
+    return ops.calls_to_unknown_numbers(_history(spark, root), read(spark, root, "subscribers"))
+
+
+def location_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Each spelling of the caller province in landed calls, with its normalised form and count."""
+    return ops.location_spellings(_history(spark, root))
