@@ -15,10 +15,34 @@ from quarry.functions.calls import CALL_COLUMNS
 from quarry.operators.joins import bounded_broadcast
 
 DAY_SECONDS = 86_400
+
+# Home provinces of generated subscribers.
+PROVINCES = ("HENAN", "BEIJING", "GUANGDONG", "SHANGHAI", "CHONGQING", "SICHUAN", "HEBEI", "GUANGXI", "HAINAN",
+             "TIANJIN", "ZHEJIANG", "JIANGSU", "SHANDONG")
+# Generated numbers are 11 digits from this base; each subscriber gets its own slice of the range.
+NUMBER_BASE = 13_000_000_000
+NUMBER_SPAN = 1_999_999_999
 # 2026-03-01T00:00:00Z, the default start of generated call times.
 DEFAULT_START_MS = 1_772_323_200_000
 
 
+def generate_subscribers(spark: SparkSession, n: int = 10_000, seed: int = 42) -> DataFrame:
+    """``impi, location``: ``n`` subscribers with unique 11-digit numbers and a home province.
+
+    Subscriber ``i`` draws its number inside its own slice of the number range, so numbers never
+    collide; its province is a seeded draw. Rows depend only on ``n`` and ``seed``.
+    """
+    if not 0 < n <= NUMBER_SPAN:
+        raise ValueError("n must be between 1 and the size of the number range")
+    width = NUMBER_SPAN // n
+    ids = spark.range(0, n)
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(0)), F.lit(width))
+    provinces = F.array(*[F.lit(p) for p in PROVINCES])
+    pick = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(1)), F.lit(len(PROVINCES))).cast("int") + 1
+    return ids.select((F.lit(NUMBER_BASE) + F.col("id") * width + offset).cast("string").alias("impi"),
+                      F.element_at(provinces, pick).alias("location"))
+
+
 @dataclass(frozen=True)
 class IndexedSubscribers:
     frame: DataFrame  # idx, impi, location

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.functions.text import SPECIAL_SYMBOLS, is_special_token, split_on_space, word_digest
@@ -136,3 +137,31 @@ def parse_frequency_lines(text: DataFrame, value_col: str = "value") -> DataFram
         F.regexp_extract(value_col, pattern, 2).alias("word"),
         F.col(value_col).rlike(pattern).alias("ok"))
     return parsed.where("ok").select(F.col("cnt_text").cast("bigint").alias("cnt"), "word")
+
+
+def count_rejected(df: DataFrame, keep: Column, name: str = "rejected") -> tuple[DataFrame, Observation]:
+    """``df`` filtered by ``keep``, and an observation that counts the rows the filter drops.
+
+    The count is taken in the same pass as the filter and is available from the observation once an
+    action over the returned frame has run. Put an aggregation between this and a global sort: a sort
+    samples its input in an extra job, which would count twice.
+    """
+    observation = Observation(name)
+    observed = df.observe(observation, F.count_if(~keep).alias("rejected"))
+    return observed.where(keep), observation
+
+
+def word_reports(lines: DataFrame, keywords: DataFrame, k: int = 5, line_col: str = "line") -> dict[str, DataFrame]:
+    """Top words, top hashed words and keyword counts computed from one cached set of word counts.
+
+    The counts are persisted (memory, spilling to disk) so the three reports scan and shuffle once;
+    call ``unpersist()`` on ``reports["counts"]`` when done. Lost cached blocks are recomputed.
+    """
+    counts = word_counts(lines, line_col).persist(StorageLevel.MEMORY_AND_DISK)
+    kw = keywords.select(F.col("word")).where(F.col("word").isNotNull()).distinct()
+    return {
+        "counts": counts,
+        "top_words": top_k(counts, k, "word").select("cnt", "word"),
+        "top_hashed_words": top_k(hashed_counts(counts), k, "hash").select("cnt", "hash"),
+        "keyword_counts": counts.join(bounded_broadcast(kw), "word", "left_semi").select("word", "cnt"),
+    }

@@ -129,3 +129,22 @@ def test_tokens_delivered_once_per_partition(spark, tmp_path):
     partitions.for_each_partition(df, partitions.FolderSink(sink))
     got = spark.read.schema("path string, line_no int, pos int, token string").json(sink)
     assert sorted(map(tuple, got.collect())) == [("f", 1, 0, "a"), ("f", 1, 1, "b"), ("f", 2, 0, "")]
+
+
+def test_count_rejected_counts_empty_tokens_in_one_pass(spark):
+    toks = text.tokenize(lines(spark, "", " a  b", "c"), token_col="word")
+    kept, obs = text.count_rejected(toks, F.col("word") != "")
+    counts = kept.groupBy("word").count().orderBy("word").collect()
+    assert [r.word for r in counts] == ["a", "b", "c"]
+    assert obs.get["rejected"] == 3
+
+
+def test_word_reports_share_one_count(spark):
+    kws = spark.createDataFrame([("b",), ("zz",)], "word string")
+    reports = text.word_reports(lines(spark, "a b b c", "b a"), kws, k=2)
+    try:
+        assert [tuple(r) for r in reports["top_words"].collect()] == [(3, "b"), (2, "a")]
+        assert [tuple(r) for r in reports["keyword_counts"].collect()] == [("b", 3)]
+        assert reports["top_hashed_words"].count() == 2
+    finally:
+        reports["counts"].unpersist()
