@@ -23,6 +23,9 @@ def build_session(app_name: str = "quarry", master: str | None = None, shuffle_p
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at run time, and splits
     skewed join partitions; the session time zone is UTC so that any timestamp rendering is stable.
+    On a cluster set ``shuffle_partitions`` generously (adaptive execution coalesces them down to
+    about 64 MB each); for stateful streams it also fixes the number of state partitions for the
+    life of the checkpoint.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +38,11 @@ def build_session(app_name: str = "quarry", master: str | None = None, shuffle_p
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.orc.impl": "native",
+        # Streaming state (redelivery deduplication, running counts) lives in RocksDB on local disk
+        # rather than the JVM heap, with changelog checkpoints so each batch uploads only its changes.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
