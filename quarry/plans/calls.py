@@ -131,7 +131,7 @@ FROM call_history GROUP BY impi_from_location
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return spread_if_narrow(read(spark, root, "call_messages"))
+    return spread_if_narrow(read(spark, root, "call_messages"), keys=POSITION)
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:

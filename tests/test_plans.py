@@ -37,13 +37,21 @@ def test_no_python_evaluation_outside_partition_operators(spark, root):
 
 
 def test_message_dedup_shuffles_narrow_columns(spark, root):
-    plan = plan_text(calls.calls_per_location(spark, root))
+    # an input already split over many tasks is decoded before the deduplication shuffle
+    from quarry.operators import calls as ops
+    messages = spark.read.parquet(os.path.join(root, "call_messages.parquet"))
+    plan = plan_text(ops.calls_per_location(ops.unique_good_calls(messages)))
     blocks = [b for b in plan.split("\n\n") if "Exchange" in b and "hashpartitioning(topic" in b]
     assert blocks
     inputs = [line for line in blocks[0].splitlines() if line.startswith("Input")][0]
     assert "value#" not in inputs
 
 
+def test_few_splits_are_spread_by_position_once(spark, root):
+    plan = plan_text(calls.calls_per_location(spark, root), "simple")
+    assert plan.count("Exchange hashpartitioning(topic") == 1
+
+
 def test_message_json_parsed_once(spark, root):
     plan = plan_text(calls.calls_per_location(spark, root))
     assert plan.count("from_json(") == 1
