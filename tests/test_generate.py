@@ -6,6 +6,7 @@ from quarry.operators.generate import DAY_SECONDS, generate_calls, index_subscri
 
 
 def subscribers(spark):
+    # made-up subscriber numbers and provinces for the test
     rows = [(f"1{i:010d}", ["HENAN", "hebei ", None][i % 3]) for i in range(50)]
     return spark.createDataFrame(rows, "impi string, location string")
 

@@ -15,6 +15,7 @@ from quarry.sources.files import scan_table_fresh, sql_over_view
 from quarry.sources.jdbc import read_jdbc, string_range_predicates
 from tests.conftest import plan_text
 
+# made-up call rows: a repeat, an empty record and a padded lower-case province
 CALLS = [("1", "2", 10, 5, "HENAN"), ("1", "2", 10, 5, "HENAN"), (None, None, 0, 0, None), ("3", None, 7, 1, "beijing ")]
 
 
