@@ -148,3 +148,16 @@ def test_word_reports_share_one_count(spark):
         assert reports["top_hashed_words"].count() == 2
     finally:
         reports["counts"].unpersist()
+
+
+def test_three_ways_to_count_hashed_words_agree(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    src = spark.read.parquet(os.path.join(root, "article_lines.parquet"))
+    occurrences = text.words(src)
+    hash_each_occurrence = occurrences.select(F.md5("word").alias("hash")).groupBy("hash").count()
+    hash_after_counting = text.hashed_counts(text.word_counts(src)).withColumnRenamed("cnt", "count")
+    per_partition = (partitions.hash_words_per_partition(occurrences)
+                     .groupBy("hash").count())
+    a, b, c = (sorted(map(tuple, df.select("hash", "count").collect()))
+               for df in (hash_each_occurrence, hash_after_counting, per_partition))
+    assert a == b == c
