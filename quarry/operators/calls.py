@@ -133,6 +133,33 @@ def location_spellings(calls: DataFrame) -> DataFrame:
             .select("raw", F.upper(F.trim("raw")).alias("normalized"), "calls"))
 
 
+def calls_per_hour(calls: DataFrame) -> DataFrame:
+    """``hour, location, calls, total_duration``: calls by UTC hour of day and caller province.
+
+    Calls without a known time (``call_time`` 0) are left out.
+    """
+    hour = (F.pmod(F.col("call_time"), F.lit(_MS_PER_DAY)) / F.lit(3_600_000)).cast("int")
+    return (calls.where(F.col("call_time") != 0)
+            .groupBy(hour.alias("hour"), F.col("impi_from_location").alias("location"))
+            .agg(F.count(F.lit(1)).alias("calls"), F.sum("call_duration").cast("bigint").alias("total_duration")))
+
+
+def caller_home_mismatches(calls: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """``recorded, home, calls``: calls whose caller province, trimmed and upper-cased, differs from the
+    caller's home province in the subscriber table (trimmed and upper-cased the same way).
+
+    Calls are counted per (caller, recorded province) before the join, so a caller with many calls
+    meets the subscriber table once per spelling it used.
+    """
+    per_caller = (calls.where(F.col("impi_from").isNotNull())
+                  .groupBy("impi_from", F.col("impi_from_location").alias("recorded"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    homes = subscribers.select(F.col("impi").alias("impi_from"), F.col("location").alias("home"))
+    joined = per_caller.join(homes, "impi_from")
+    differs = ~F.upper(F.trim("recorded")).eqNullSafe(F.upper(F.trim("home")))
+    return joined.where(differs).groupBy("recorded", "home").agg(F.sum("n").cast("bigint").alias("calls"))
+
+
 def utc_day(epoch_ms: str) -> F.Column:
     """UTC calendar date of epoch milliseconds, independent of the session time zone."""
     ms = F.col(epoch_ms)

@@ -130,6 +130,21 @@ FROM call_history GROUP BY impi_from_location
 """
 
 
+CALLS_PER_HOUR_SQL = """
+SELECT CAST((call_time % 86400000 + 86400000) % 86400000 // 3600000 AS INTEGER) AS hour,
+       impi_from_location AS location, CAST(count(*) AS BIGINT) AS calls,
+       CAST(sum(call_duration) AS BIGINT) AS total_duration
+FROM call_history WHERE call_time <> 0 GROUP BY 1, 2
+"""
+
+CALLER_HOME_MISMATCHES_SQL = """
+SELECT h.impi_from_location AS recorded, s.location AS home, CAST(count(*) AS BIGINT) AS calls
+FROM call_history h JOIN subscribers s ON h.impi_from = s.impi
+WHERE upper(trim(h.impi_from_location, ' ')) IS DISTINCT FROM upper(trim(s.location, ' '))
+GROUP BY 1, 2
+"""
+
+
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     return spread_if_narrow(read(spark, root, "call_messages"), keys=POSITION)
 
@@ -239,3 +254,13 @@ def calls_to_unknown_numbers(spark: SparkSession, root: str) -> DataFrame:
 def location_spellings(spark: SparkSession, root: str) -> DataFrame:
     """Each spelling of the caller province in landed calls, with its normalised form and count."""
     return ops.location_spellings(_history(spark, root))
+
+
+def calls_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Calls and total duration by UTC hour of day and caller province."""
+    return ops.calls_per_hour(_history(spark, root))
+
+
+def caller_home_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Calls whose recorded caller province disagrees with the caller's home province."""
+    return ops.caller_home_mismatches(_history(spark, root), read(spark, root, "subscribers"))
