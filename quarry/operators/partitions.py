@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Functions of this module run in Python workers; ship them by value so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,8 +55,10 @@ def for_each_partition(df: DataFrame, fn: Callable[[Iterable], None]) -> None:
 class FolderSink:
     """A stand-in outside system: every partition delivers its rows as one JSON-lines file.
 
-    The file is named by partition index, so a retried task overwrites its own earlier attempt instead
-    of delivering twice. ``uri`` may be any file system URI that pyarrow can open from the executors.
+    Each task attempt writes a hidden temporary file and renames it to a name fixed by the partition
+    index, so a retried or speculative attempt replaces the earlier delivery whole instead of adding a
+    second one, and readers never see a half-written file. ``uri`` may be any file system URI that
+    pyarrow can open from the executors.
     """
 
     def __init__(self, uri: str):
@@ -69,7 +72,53 @@ class FolderSink:
         filesystem, root = fs.FileSystem.from_uri(uri)
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx is not None else 0
+        attempt = ctx.taskAttemptId() if ctx is not None else 0
         filesystem.create_dir(root, recursive=True)
-        with filesystem.open_output_stream(f"{root}/part-{pid:05d}.jsonl") as out:
+        final = f"{root}/part-{pid:05d}.jsonl"
+        staging = f"{root}/.part-{pid:05d}.jsonl.attempt-{attempt}"
+        with filesystem.open_output_stream(staging) as out:
             for row in rows:
                 out.write((json.dumps(row.asDict(), ensure_ascii=False) + "\n").encode("utf-8"))
+        filesystem.move(staging, final)
+
+
+def _deliver_parquet(uri: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+        target = uri
+        if target.startswith("file:") and not target.startswith("file://"):
+            target = "file://" + target[len("file:"):]
+        filesystem, root = fs.FileSystem.from_uri(target)
+        ctx = TaskContext.get()
+        pid = ctx.partitionId() if ctx is not None else 0
+        attempt = ctx.taskAttemptId() if ctx is not None else 0
+        filesystem.create_dir(root, recursive=True)
+        staging = f"{root}/.part-{pid:05d}.parquet.attempt-{attempt}"
+        delivered = 0
+        writer = None
+        try:
+            for batch in batches:
+                if writer is None:
+                    writer = pq.ParquetWriter(staging, batch.schema, filesystem=filesystem)
+                writer.write_batch(batch)
+                delivered += batch.num_rows
+        finally:
+            if writer is not None:
+                writer.close()
+        if writer is not None:
+            filesystem.move(staging, f"{root}/part-{pid:05d}.parquet")
+        yield pa.RecordBatch.from_arrays([pa.array([pid], pa.int32()), pa.array([delivered], pa.int64())],
+                                         names=["partition_id", "delivered"])
+    return run
+
+
+def deliver_batches(df: DataFrame, uri: str) -> int:
+    """Deliver every row to a folder of Parquet files, one per partition, from the executors.
+
+    Rows travel to Python as Arrow batches and are written as they come. A retried or speculative
+    attempt replaces its partition's file whole (write to a hidden name, then rename). Returns the
+    number of rows delivered.
+    """
+    receipts = df.mapInArrow(_deliver_parquet(uri.rstrip("/")), "partition_id int, delivered long")
+    return int(receipts.agg(F.coalesce(F.sum("delivered"), F.lit(0))).first()[0])

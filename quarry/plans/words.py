@@ -131,8 +131,12 @@ def export_word_frequencies(spark: SparkSession, root: str, path: str | None = N
 
 
 def deliver_tokens_to_sink(spark: SparkSession, root: str, sink_uri: str | None = None) -> DataFrame:
-    """Deliver every token to an outside system from the executors, then read back what arrived."""
+    """Deliver every token to an outside system from the executors, then read back what arrived.
+
+    Each partition hands its tokens over as Arrow batches and the sink stores them as one file per
+    partition; the returned frame is what the sink received.
+    """
     sink_uri = sink_uri or scratch_path(spark, "token-sink")
     tokens = text.tokenize(_lines(spark, root), keep=("path", "line_no"), with_position=True)
-    partitions.for_each_partition(tokens, partitions.FolderSink(sink_uri))
-    return spark.read.schema("path string, line_no int, pos int, token string").json(sink_uri)
+    partitions.deliver_batches(tokens, sink_uri)
+    return spark.read.parquet(sink_uri).select("path", "line_no", "pos", "token")

@@ -161,3 +161,14 @@ def test_three_ways_to_count_hashed_words_agree(spark, data_dir):
     a, b, c = (sorted(map(tuple, df.select("hash", "count").collect()))
                for df in (hash_each_occurrence, hash_after_counting, per_partition))
     assert a == b == c
+
+
+def test_batched_delivery_counts_and_stores_every_row(spark, tmp_path):
+    df = text.tokenize(spark.createDataFrame([("f", 1, "a b"), ("f", 2, ""), ("g", 1, "c")],
+                                             "path string, line_no int, line string"),
+                       keep=("path", "line_no"), with_position=True).repartition(3)
+    sink = str(tmp_path / "sink")
+    assert partitions.deliver_batches(df, sink) == 4
+    assert partitions.deliver_batches(df, sink) == 4  # a second delivery replaces, not adds
+    got = spark.read.parquet(sink)
+    assert sorted(map(tuple, got.collect())) == [("f", 1, 0, "a"), ("f", 1, 1, "b"), ("f", 2, 0, ""), ("g", 1, 0, "c")]
