@@ -49,6 +49,22 @@ def insert_select(spark: SparkSession, df: DataFrame, name: str, view: str) -> N
     spark.sql(f"INSERT INTO {name} SELECT * FROM {view}")
 
 
+def allow_dynamic_partitions(spark: SparkSession, max_partitions: int = 100_000, max_files: int = 100_000) -> None:
+    """Session settings that let inserts into Hive-format tables create partitions from row values.
+
+    Data-source tables (``USING orc``, as created here) route rows to partitions without them.
+    """
+    settings = {
+        "hive.exec.dynamic.partition": "true",
+        "hive.exec.dynamic.partition.mode": "nonstrict",
+        "hive.exec.max.dynamic.partitions": str(max_partitions),
+        "hive.exec.max.dynamic.partitions.pernode": str(max_partitions),
+        "hive.exec.max.created.files": str(max_files),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def append_partitioned(df: DataFrame, name: str, keys: Sequence[str]) -> None:
     """Append rows routed to partitions by the values of ``keys``, with no static partition value.
 

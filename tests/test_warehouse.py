@@ -154,3 +154,9 @@ def test_jdbc_partitioned_read_returns_every_row_once(spark):
 
 def test_local_path_strips_scheme():
     assert local_path("file:/tmp/x") == "/tmp/x" and local_path("/tmp/x") == "/tmp/x"
+
+
+def test_dynamic_partition_settings(spark):
+    tables.allow_dynamic_partitions(spark, max_partitions=500)
+    assert spark.conf.get("hive.exec.dynamic.partition.mode") == "nonstrict"
+    assert spark.conf.get("hive.exec.max.dynamic.partitions") == "500"
