@@ -21,8 +21,10 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    scratch = tempfile.mkdtemp(prefix="quarry-tests-")
     session = build_session("quarry-tests", master="local[4]", shuffle_partitions=8,
-                            extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="quarry-wh-")})
+                            extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+                                   "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-ckpt-"))
