@@ -79,7 +79,7 @@ def folders(data_dir):
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.01", "sf0.1"])
-def test_decoder_matches_python_reference(spark, data_dir, which):
+def test_decoder_matches_row_by_row_python_decoder(spark, data_dir, which):
     path = next((p for p in folders(data_dir) if p.endswith(which)), None)
     if path is None:
         pytest.skip(f"no {which} tables")
