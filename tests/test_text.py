@@ -172,3 +172,20 @@ def test_batched_delivery_counts_and_stores_every_row(spark, tmp_path):
     assert partitions.deliver_batches(df, sink) == 4  # a second delivery replaces, not adds
     got = spark.read.parquet(sink)
     assert sorted(map(tuple, got.collect())) == [("f", 1, 0, "a"), ("f", 1, 1, "b"), ("f", 2, 0, ""), ("g", 1, 0, "c")]
+
+
+def test_export_is_ordered_across_part_files(spark, data_dir, tmp_path):
+    import glob
+    import re
+    out = str(tmp_path / "freq")
+    words.export_word_frequencies(spark, os.path.join(data_dir, "sf0.01"), out)
+    parts = sorted(glob.glob(os.path.join(out, "part-*")))
+    assert len(parts) > 1
+    counts = []
+    for part in parts:
+        with open(part, encoding="utf-8", newline="") as fh:
+            for line in fh.read().split("\n"):
+                m = re.match(r"^\((\d+),", line)
+                if m:
+                    counts.append(int(m.group(1)))
+    assert counts == sorted(counts, reverse=True)
