@@ -178,7 +178,12 @@ def test_export_is_ordered_across_part_files(spark, data_dir, tmp_path):
     import glob
     import re
     out = str(tmp_path / "freq")
-    words.export_word_frequencies(spark, os.path.join(data_dir, "sf0.01"), out)
+    # keep the sort's partitions apart so the output spans several files
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        words.export_word_frequencies(spark, os.path.join(data_dir, "sf0.01"), out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     parts = sorted(glob.glob(os.path.join(out, "part-*")))
     assert len(parts) > 1
     counts = []
