@@ -67,9 +67,8 @@ def unique_positions(messages: DataFrame) -> DataFrame:
 
 def unique_good_calls(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Good calls with each topic position counted once: position, ``keep`` columns and call columns."""
-    decoded = decode_messages(messages, keep=POSITION + tuple(c for c in keep if c not in POSITION))
-    return good_calls(decoded, keep=POSITION + tuple(c for c in keep if c not in POSITION)) \
-        .dropDuplicates(list(POSITION))
+    cols = POSITION + tuple(c for c in keep if c not in POSITION)
+    return good_calls(decode_messages(messages, keep=cols), keep=cols).dropDuplicates(list(POSITION))
 
 
 def calls_per_location(calls: DataFrame) -> DataFrame:
