@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.calls import CALL_COLUMNS
-from quarry.operators.joins import bounded_broadcast
 
 DAY_SECONDS = 86_400
 
@@ -88,7 +87,8 @@ def generate_calls(spark: SparkSession, subscribers: DataFrame, n: int = 1_000_0
         draw(1, m).alias("_from"), draw(2, m).alias("_to"),
         (F.lit(start_ms).cast("long") + draw(3, 30 * DAY_SECONDS) * 1000).alias("call_time"),
         draw(4, 1000).cast("int").alias("call_duration"))
-    subs = bounded_broadcast(indexed.frame, max_broadcast_rows)
+    # the exact subscriber count is known, so it decides the broadcast without another job
+    subs = F.broadcast(indexed.frame) if m <= max_broadcast_rows else indexed.frame
     callers = subs.select(F.col("idx").alias("_from"), F.col("impi").alias("impi_from"),
                           F.col("location").alias("impi_from_location"))
     callees = subs.select(F.col("idx").alias("_to"), F.col("impi").alias("impi_to"))
