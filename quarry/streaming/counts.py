@@ -2,8 +2,10 @@
 
 A redelivered message repeats its topic position and its broker timestamp. Deduplicating on the
 position within a watermark on that timestamp keeps deduplication state for ``redelivery_window`` only,
-so the state stays bounded however long the stream runs; redeliveries arriving later than the window
-after the original would not be recognised. The count itself is a small state (one row per province).
+so the state stays bounded however long the stream runs. The window must cover two things: how long
+after the original a redelivery can arrive, and how far one topic partition can lag behind the newest
+message read from any partition, because a message older than the watermark is treated as late and
+not counted. The count itself is a small state (one row per province).
 Bad messages go to a quarantine written by a second, stateless query with its own checkpoint.
 """
 
