@@ -146,3 +146,25 @@ def test_topic_summary_counts_redeliveries_and_bad_records(spark):
     df = base.union(base.where("offset = 1"))
     row = ops.topic_partition_summary(df).first()
     assert (row.first_offset, row.last_offset, row.records, row.redelivered, row.bad) == (0, 2, 3, 1, 1)
+
+
+def test_hot_caller_with_a_third_of_all_calls(spark):
+    n = 300_000
+    # made-up call rows: one caller makes every third call
+    calls = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("c"), (F.col("id") % 997).cast("string")))
+        .alias("impi_from"),
+        F.concat(F.lit("t"), (F.col("id") % 1009).cast("string")).alias("impi_to"),
+        F.col("id").alias("call_time"), (F.col("id") % 100).cast("int").alias("call_duration"),
+        F.lit("HENAN").alias("impi_from_location")).repartition(8)
+    stats = {r.impi_from: r for r in ops.caller_duration_stats(calls).collect()}
+    assert stats["HOT"].calls == n // 3
+    assert sum(r.calls for r in stats.values()) == n
+    lists = {r.impi_from: r.callees for r in ops.callees_per_caller(calls).collect()}
+    hot = lists["HOT"]
+    assert len(hot) == n // 3 and hot == sorted(hot)
+    expected = {r.impi_to: r["count"] for r in calls.where("impi_from = 'HOT'").groupBy("impi_to").count().collect()}
+    from collections import Counter
+    assert Counter(hot) == Counter(expected)
+    top = ops.top_callers(calls, 3).collect()
+    assert top[0].impi_from == "HOT" and top[0].calls == n // 3
