@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -10,6 +11,14 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``path, line``: every line of the text files under ``path`` with the file it comes from.
+
+    The word-statistics operators take this directly; line breaks (``\n``, ``\r\n`` or ``\r``) are removed.
+    """
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+
+
 def scan_table_fresh(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table re-listed from storage, so files other writers added since the last read show."""
     spark.catalog.refreshTable(name)

@@ -194,3 +194,21 @@ def test_export_is_ordered_across_part_files(spark, data_dir, tmp_path):
                 if m:
                     counts.append(int(m.group(1)))
     assert counts == sorted(counts, reverse=True)
+
+
+def test_word_jobs_run_on_text_files(spark, tmp_path):
+    from collections import Counter
+
+    from quarry.sources.files import scan_text_lines
+    # made-up text files
+    docs = {"a.txt": "the cat\n\n the  dog\r\nSpark, spark\n", "b.txt": "the end"}
+    for name, body in docs.items():
+        (tmp_path / name).write_text(body, encoding="utf-8", newline="")
+    lines = scan_text_lines(spark, str(tmp_path))
+    got = [tuple(r) for r in text.top_words(lines, k=3).collect()]
+    tokens = [t for body in docs.values() for line in body.splitlines() for t in line.split(" ") if t]
+    want = sorted(Counter(tokens).items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+    assert got == [(c, w) for w, c in want]
+    per_file = {r.word: r.max_count for r in keyed.max_of_partial_sums(
+        text.words(lines, keep=("path",)), "word", None, "path").collect()}
+    assert per_file["the"] == 2
