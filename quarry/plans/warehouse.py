@@ -19,7 +19,7 @@ from quarry.session import scratch_path, unique_name
 from quarry.sinks import files, tables
 from quarry.sinks.topic import as_messages, publish
 from quarry.sources.files import scan_table_fresh
-from quarry.sources.topic import FileTopic, KafkaTopic, read_topic
+from quarry.sources.topic import FileTopic, KafkaTopic, landed_topic, read_topic
 
 log = logging.getLogger(__name__)
 
@@ -138,7 +138,7 @@ def snapshot_reload(spark: SparkSession, root: str, path: str | None = None) ->
 
 def scan_topic(spark: SparkSession, root: str) -> DataFrame:
     """The landed call topic's raw messages as a table, from the earliest position."""
-    return read_topic(spark, FileTopic(root, "call_messages.parquet"))
+    return read_topic(spark, landed_topic(root, "call_messages.parquet"))
 
 
 @dataclass(frozen=True)

@@ -160,3 +160,19 @@ def test_dynamic_partition_settings(spark):
     tables.allow_dynamic_partitions(spark, max_partitions=500)
     assert spark.conf.get("hive.exec.dynamic.partition.mode") == "nonstrict"
     assert spark.conf.get("hive.exec.max.dynamic.partitions") == "500"
+
+
+def test_topic_scan_reads_a_folder_or_a_single_file(spark, tmp_path):
+    import datetime as dt
+    import shutil
+    from quarry.functions.calls import TOPIC_SCHEMA
+    from quarry.plans import warehouse
+    rows = [("calls.raw", 0, i, dt.datetime(2026, 3, 1), "", "{}") for i in range(3)]
+    folder_root = tmp_path / "folder"
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(str(folder_root / "call_messages.parquet"))
+    assert warehouse.scan_topic(spark, str(folder_root)).count() == 3
+    file_root = tmp_path / "file"
+    file_root.mkdir()
+    part = next((folder_root / "call_messages.parquet").glob("part-*.parquet"))
+    shutil.copyfile(part, file_root / "call_messages.parquet")
+    assert warehouse.scan_topic(spark, str(file_root)).count() == 3
