@@ -87,16 +87,15 @@ def running_calls_per_location(messages: DataFrame, results: str, checkpoint: st
                                available_now: bool = False, spread: bool = False) -> RunningCounts:
     """Start the count; after every micro-batch ``results`` holds the full ``location, calls`` table.
 
-    ``spread`` deals the messages over the session's shuffle partitions before decoding, for sources
-    that arrive in very few partitions (a landed file is one): decoding then runs on every task slot
-    at the price of one more shuffle of the raw messages. A Kafka source with many partitions is
-    better decoded where it is read, so leave it off there.
+    ``spread`` deals the messages over the cluster's task slots before decoding, for sources that
+    arrive in very few partitions (a landed file is one): decoding then runs on every task slot at the
+    price of one more shuffle of the raw messages. A Kafka source with many partitions is better
+    decoded where it is read, so leave it off there.
     """
     if dedupe not in ("offsets", "watermark"):
         raise ValueError("dedupe must be 'offsets' or 'watermark'")
     if spread:
-        partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        messages = messages.repartition(partitions)
+        messages = messages.repartition(messages.sparkSession.sparkContext.defaultParallelism)
     keep = POSITION + ("timestamp",)
     decoded = decode_messages(messages, keep=keep, keep_value=True)
     calls = good_calls(decoded, keep=keep)
