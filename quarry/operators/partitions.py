@@ -20,6 +20,20 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _open_folder(uri: str):
+    """The pyarrow file system and folder path of ``uri``, with the folder created and the task ids.
+
+    Returns ``(filesystem, folder, partition_id, attempt_id)``.
+    """
+    from pyarrow import fs
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    filesystem, folder = fs.FileSystem.from_uri(uri)
+    filesystem.create_dir(folder, recursive=True)
+    ctx = TaskContext.get()
+    return filesystem, folder, (ctx.partitionId() if ctx else 0), (ctx.taskAttemptId() if ctx else 0)
+
+
 def map_partitions(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                    schema: str) -> DataFrame:
     """``fn`` applied to each partition's Arrow batches, with whatever set-up it does run once per task."""
@@ -65,15 +79,7 @@ class FolderSink:
         self.uri = uri.rstrip("/")
 
     def __call__(self, rows: Iterable) -> None:
-        from pyarrow import fs
-        uri = self.uri
-        if uri.startswith("file:") and not uri.startswith("file://"):
-            uri = "file://" + uri[len("file:"):]
-        filesystem, root = fs.FileSystem.from_uri(uri)
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx is not None else 0
-        attempt = ctx.taskAttemptId() if ctx is not None else 0
-        filesystem.create_dir(root, recursive=True)
+        filesystem, root, pid, attempt = _open_folder(self.uri)
         final = f"{root}/part-{pid:05d}.jsonl"
         staging = f"{root}/.part-{pid:05d}.jsonl.attempt-{attempt}"
         with filesystem.open_output_stream(staging) as out:
@@ -85,15 +91,7 @@ class FolderSink:
 def _deliver_parquet(uri: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.parquet as pq
-        from pyarrow import fs
-        target = uri
-        if target.startswith("file:") and not target.startswith("file://"):
-            target = "file://" + target[len("file:"):]
-        filesystem, root = fs.FileSystem.from_uri(target)
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx is not None else 0
-        attempt = ctx.taskAttemptId() if ctx is not None else 0
-        filesystem.create_dir(root, recursive=True)
+        filesystem, root, pid, attempt = _open_folder(uri)
         staging = f"{root}/.part-{pid:05d}.parquet.attempt-{attempt}"
         delivered = 0
         writer = None
