@@ -130,8 +130,11 @@ def word_frequency_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def parse_frequency_lines(text: DataFrame, value_col: str = "value") -> DataFrame:
-    """``cnt, word`` parsed back from ``(cnt,word)`` lines; lines of another shape are skipped."""
-    pattern = r"^\((\d+),(.*)\)$"
+    """``cnt, word`` parsed back from ``(cnt,word)`` lines; lines of another shape are skipped.
+
+    The word may hold any character the text reader keeps inside a line (U+0085 and U+2028 included).
+    """
+    pattern = r"(?s)^\((\d+),(.*)\)$"
     parsed = text.select(
         F.regexp_extract(value_col, pattern, 1).alias("cnt_text"),
         F.regexp_extract(value_col, pattern, 2).alias("word"),

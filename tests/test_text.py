@@ -212,3 +212,14 @@ def test_word_jobs_run_on_text_files(spark, tmp_path):
     per_file = {r.word: r.max_count for r in keyed.max_of_partial_sums(
         text.words(lines, keep=("path",)), "word", None, "path").collect()}
     assert per_file["the"] == 2
+
+
+def test_export_keeps_words_with_unicode_line_separators(spark, tmp_path):
+    root = tmp_path / "tables"
+    root.mkdir()
+    # made-up words holding characters that Java regular expressions treat as line ends
+    line = "a\u2028b a\u2028b c\u0085 (x) y,z"
+    spark.createDataFrame([("f", 1, line)], "path string, line_no int, line string") \
+        .write.parquet(str(root / "article_lines.parquet"))
+    got = sorted(map(tuple, words.export_word_frequencies(spark, str(root), str(tmp_path / "out")).collect()))
+    assert got == sorted([(2, "a\u2028b"), (1, "c\u0085"), (1, "(x)"), (1, "y,z")])
