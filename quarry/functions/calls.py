@@ -60,7 +60,7 @@ def parse_call_json(value: Column | str) -> Column:
 def ends_as_object(value: Column | str) -> Column:
     """True when the text closes its top-level object at the end (nothing but white space after it)."""
     col = F.col(value) if isinstance(value, str) else value
-    return col.rlike("\\}[ \\t\\r\\n]*$")
+    return col.rlike("\\}[ \\t\\r\\n]*\\z")
 
 
 def _number(text: Column, target: str) -> Column:

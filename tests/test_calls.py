@@ -28,7 +28,8 @@ GOOD = {
     '{"callTime":"1700000000000","impiFrom":"13000000001"}': ("13000000001", None, 1700000000000, 0, None),
 }
 BAD = ['{"callDuration":"x"}', '{"callDuration":3000000000}', "{oops", "[]", "null", "", None,
-       '{"callTime":99999999999999999999}', '{"impiFrom":"a"} trailing', "{'impiFrom':'a'}"]
+       '{"callTime":99999999999999999999}', '{"impiFrom":"a"} trailing', "{'impiFrom':'a'}",
+       '{"impiFrom":"a"}\u2028', '{"impiFrom":"a"}\u0085']
 
 
 def test_decode_rules(spark):
