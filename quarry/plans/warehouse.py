@@ -138,7 +138,7 @@ def snapshot_reload(spark: SparkSession, root: str, path: str | None = None) ->
 
 def scan_topic(spark: SparkSession, root: str) -> DataFrame:
     """The landed call topic's raw messages as a table, from the earliest position."""
-    return read_topic(spark, landed_topic(root, "call_messages.parquet"))
+    return read_topic(spark, landed_topic(spark, root, "call_messages.parquet"))
 
 
 @dataclass(frozen=True)
