@@ -13,11 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import WHITE_SPACE, WORD, map_texts
+from quarry.llm.texts import SYMBOLS, WHITE_SPACE, WORD, map_texts
 from quarry.plans import read
 
-SYMBOLS = "#*$%&|<>"
-
 MEASUREMENTS = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, "
                 "n_repeat_words long, n_capitals long")
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD = re.compile(WORD_PATTERN)
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+# Characters that markup and tables use and prose rarely does.
+SYMBOLS = "#*$%&|<>"
 
 
 def map_texts(docs: DataFrame, columns: str, make: Callable[[], Callable[[list[str | None]], list[tuple]]],
@@ -26,8 +28,8 @@ def map_texts(docs: DataFrame, columns: str, make: Callable[[], Callable[[list[s
     None. Other columns of ``docs`` are not read, so they may have any name, those of ``columns``
     included. Rows stay in the task that scanned them: nothing is shuffled.
     """
-    kept_columns = [F.col(f"`{name}`") for name in keep]
-    source = docs.select(*kept_columns, F.col(f"`{text}`"))
+    read = keep if text in keep else (*keep, text)
+    source = docs.select(*[F.col(f"`{name}`") for name in read])
     added = StructType.fromDDL(columns)
     schema = StructType(source.schema.fields[:len(keep)] + added.fields)
     arrow = to_arrow_schema(schema)
@@ -35,10 +37,18 @@ def map_texts(docs: DataFrame, columns: str, make: Callable[[], Callable[[list[s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            rows = compute(batch.column(len(keep)).to_pylist())
+            rows = compute(batch.column(read.index(text)).to_pylist())
             values = list(zip(*rows)) or [()] * len(added)
             made = [pa.array(v, f.type) for v, f in zip(values, list(arrow)[len(keep):])]
             kept = [batch.column(i).cast(arrow.field(i).type) for i in range(len(keep))]
             yield pa.RecordBatch.from_arrays([*kept, *made], schema=arrow)
 
     return source.mapInArrow(run, schema)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it (in any case)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
