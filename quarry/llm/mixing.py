@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import stored, word_count
+from quarry.llm.texts import WORD_PATTERN
 from quarry.plans import read
 
 BLOCK_WORDS = 1024
@@ -125,23 +126,57 @@ def taken_ranges(placed: DataFrame, targets: DataFrame, seed: int, block: int) -
         .where("end > begin")
 
 
+def read_rows(docs: DataFrame) -> DataFrame:
+    """The id, source and size in words of each row, and what identifies it: its id and a hash of its text."""
+    return docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
+                       F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key"))
+
+
 def mix_sizes(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS, seed: int = 0,
               block: int = BLOCK_WORDS) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target`` (its source's) and ``taken``, all in words.
 
-    A document repeated by the mix counts its words each time, at most ``repeats`` times. Null and empty
-    texts have no words and none taken; a null source is a source of its own, the last. Repeated rows and
-    null ids are documents like any other; an empty table gives an empty result; extra columns are ignored.
+    ``out_shards`` lists which output shards take how many of its words. A document repeated by the mix
+    counts its words each time, at most ``repeats`` times. Null and empty texts have no words and none
+    taken; a null source is a source of its own, the last. Repeated rows and null ids are documents like
+    any other; an empty table gives an empty result; extra columns are ignored.
     """
-    rows = stored(docs.select(
-        "doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
-        F.struct("doc_id", F.xxhash64("text")).alias("row_key")), "mix-rows")
-    placed, targets = place_in_streams(rows, weights, repeats)
+    placed, targets = place_in_streams(stored(read_rows(docs), "mix-rows"), weights, repeats)
     placed = stored(placed, "mix-streams")
     key = ["source_no", "bucket", "row_no"]
-    taken = taken_ranges(placed, targets, seed, block).groupBy(*key).agg(F.sum(F.col("end") - F.col("begin")).alias("taken"))
+    taken = (taken_ranges(placed, targets, seed, block)
+             .groupBy(*key, "out_shard").agg(F.sum(F.col("end") - F.col("begin")).alias("words"))
+             .groupBy(*key).agg(F.sum("words").alias("taken"),
+                                F.sort_array(F.collect_list(F.struct("out_shard", "words"))).alias("out_shards")))
     return placed.join(taken, key, "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "out_shards")
+
+
+def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS, seed: int = 0,
+                  block: int = BLOCK_WORDS) -> DataFrame:
+    """The mix as documents, with the columns of ``docs``: a row for each pass that takes some of a text.
+
+    Where a pass takes only part of a text, ``text`` has the words taken, with the white space after them.
+    Texts without words are never taken. Other cases are as in :func:`mix_sizes`.
+    """
+    placed, targets = place_in_streams(stored(read_rows(docs), "mix-rows"), weights, repeats)
+    placed = stored(placed, "mix-streams")
+    key = ["source_no", "bucket", "row_no"]
+    ranges = taken_ranges(placed, targets, seed, block).groupBy(*key, "pass").agg(
+        F.sum(F.col("end") - F.col("begin")).alias("taken"),
+        F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("ranges"))
+    mixed = ranges.join(placed.select(*key, "size", "row_key"), key).select(
+        F.struct(F.col("row_key.doc_id").alias("mixed_id"), F.col("row_key.text_hash").alias("mixed_hash"),
+                 "taken", "size", "ranges").alias("mixed"))
+    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")) \
+        .withColumn("id", F.col("doc.doc_id")).withColumn("text_hash", F.xxhash64("doc.text")) \
+        .dropDuplicates(["id", "text_hash"])
+    both = texts.join(mixed, F.col("id").eqNullSafe(F.col("mixed.mixed_id")) & (F.col("text_hash") == F.col("mixed.mixed_hash")))
+    words = F.regexp_extract_all("doc.text", F.lit(WORD_PATTERN + r"[\x20\x09-\x0D]*"), F.lit(0))
+    part = F.array_join(F.flatten(F.transform("mixed.ranges", lambda r: F.slice(
+        words, (r["begin"] + 1).cast("int"), (r["end"] - r["begin"]).cast("int")))), "")
+    text = F.when(F.col("mixed.taken") == F.col("mixed.size"), F.col("doc.text")).otherwise(part)
+    return both.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

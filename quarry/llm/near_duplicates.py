@@ -209,6 +209,15 @@ def near_duplicate_groups(docs: DataFrame, recall: float = RECALL) -> DataFrame:
         F.when(known, F.coalesce("n_links", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_links"))
 
 
+def keep_one_per_group(docs: DataFrame) -> DataFrame:
+    """``docs`` without near duplicates: of each group the document with the smallest id stays.
+
+    Rows with a null id stay; rows that repeat an id stay or go together.
+    """
+    gone = near_duplicate_groups(docs).where("doc_id <> class_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near duplicates and its number of links."""
     return near_duplicate_groups(read(spark, root, "documents"))
