@@ -36,7 +36,7 @@ SKETCH = 64
 # the number of agreeing positions is below it once in about a million pairs.
 AGREEING = 35
 SMALL_BUCKET = 32
-DEPTH = 4
+DEPTH = 2
 BRANCHES = 2
 FAMILY_BLOCK = 512
 
@@ -162,7 +162,8 @@ def compare_families(members: DataFrame, docs: DataFrame) -> DataFrame:
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
              .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks)))
                          .otherwise(F.xxhash64("family", "low", "high"))))
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(dealt, "rep")
+    # The number of members grows with the corpus, so they are never broadcast.
+    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(dealt.hint("merge"), "rep")
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
         out = []
