@@ -125,9 +125,10 @@ SPELLED = re.compile(rf"(?i)(?<![^\W_])(?:{'|'.join(DIGIT_WORDS)})(?:[\x20-]?(?:
 DIGIT_WORD = re.compile(rf"(?i)({'|'.join(DIGIT_WORDS)})[\x20-]?")
 DIGIT_COUNT = 9
 
-# "name (at) host [dot] org" and "name at host dot org"; bare words need both parts and a short last label.
+# "name (at) host [dot] org" and "name at host dot org"; bare words also need one of these last labels.
+LAST_LABELS = ("com", "org", "net", "edu", "gov", "info", "io")
 BRACKETED = re.compile(r"(?i)\x20?[(\[{<]\x20?(at|dot)\x20?[)\]}>]\x20?")
-WORDED = re.compile(r"(?i)(?<=[A-Za-z0-9])\x20at\x20(?=(?:[A-Za-z0-9-]+\x20dot\x20)+[A-Za-z]{2,6}(?![^\W_]))")
+WORDED = re.compile(rf"(?i)(?<=[A-Za-z0-9])\x20at\x20(?=(?:[A-Za-z0-9-]+\x20dot\x20)+(?:{'|'.join(LAST_LABELS)})(?![^\W_]))")
 WORDED_DOT = re.compile(r"(?i)(?<=[A-Za-z0-9])\x20dot\x20(?=[A-Za-z0-9-])")
 
 
