@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left
 from functools import lru_cache
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from quarry.plans import read
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 # Words whose encodings a task remembers; beyond that it starts afresh. About 100 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+WORDS_PER_LINE = 64
+TEXTS_AT_ONCE = 1000
 MODEL_LIMIT = 2048
 
 
@@ -40,26 +43,31 @@ class WordTokenizer:
         self.library.no_padding()
         self.library.no_truncation()
         self.starts: dict[str, tuple[int, ...]] = {}
-        if self._encode(["It's 1\t\n two, \x0b3 "])[0] != tuple(self.offsets("It's 1\t\n two, \x0b3 ")):
+        if self._encode(["It's 1\t\n two, \x0b3 "])[0] != self.offsets("It's 1\t\n two, \x0b3 "):
             raise ValueError(f"{path}: its tokens depend on white space")
 
-    def _encode(self, texts: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(start for start, _ in e.offsets)
-                for e in self.library.encode_batch(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [[start for start, _ in e.offsets] for e in self.library.encode_batch(texts, add_special_tokens=False)]
 
     def learn(self, words: set[str]) -> None:
-        """Encode the words not remembered yet, all in one call."""
+        """Encode the words not remembered yet, many to a line, and hand each its tokens."""
         new = list(words - self.starts.keys())
         if len(self.starts) + len(new) > REMEMBERED_WORDS:
             self.starts.clear()
             new = list(words)
-        self.starts.update(zip(new, self._encode(new)))
-
-    def count(self, text: str) -> int:
-        """The number of tokens of a text."""
-        words = WORD.findall(text)
-        self.learn(set(words))
-        return sum(map(len, map(self.starts.__getitem__, words)))
+        lines = [new[i:i + WORDS_PER_LINE] for i in range(0, len(new), WORDS_PER_LINE)]
+        for line, starts in zip(lines, self._encode([" ".join(line) for line in lines])):
+            at = begin = 0
+            for word in line:
+                end = bisect_left(starts, begin + len(word), at)
+                self.starts[word] = tuple(s - begin for s in starts[at:end])
+                at, begin = end, begin + len(word) + 1
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        words = [WORD.findall(text) for text in texts]
+        self.learn(set(chain.from_iterable(words)))
+        return [sum(map(len, map(self.starts.__getitem__, own))) for own in words]
 
     def offsets(self, text: str) -> list[int]:
         """The character at which each token of a text starts."""
@@ -120,8 +128,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
         encoder = load_tokenizer(os.path.expandvars(tokenizer))
 
         def count(texts: list[str | None]) -> list[tuple]:
-            return [(encoder.count(t) if len(t) <= CHUNK_CHARS else count_in_chunks(t, encoder.offsets),)
-                    for t in (t or "" for t in texts)]
+            texts, counts = [t or "" for t in texts], []
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                some = texts[i:i + TEXTS_AT_ONCE]
+                short = iter(encoder.count([t for t in some if len(t) <= CHUNK_CHARS]))
+                counts += [(next(short) if len(t) <= CHUNK_CHARS else count_in_chunks(t, encoder.offsets),) for t in some]
+            return counts
         return count
 
     return map_texts(docs, "n_tokens long", make, (doc_id,), text)

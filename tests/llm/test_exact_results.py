@@ -145,7 +145,7 @@ def test_chunked_token_counts_equal_the_library():
     rng = random.Random(6)
     for text in [prose(rng, 400), "it's<|endoftext|>ok " * 50, "y" * 900 + " " + prose(rng, 50), "\n".join(["Ünï 123 ''"] * 60)]:
         expected = len(encoder.library.encode(text, add_special_tokens=False).ids)
-        assert encoder.count(text) == expected
+        assert encoder.count([text, ""]) == [expected, 0]
         for chunk, overlap in ((50, 5), (97, 20), (301, 64)):
             assert token_counts.count_in_chunks(text, encoder.offsets, chunk, overlap) == expected
 
