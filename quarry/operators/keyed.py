@@ -22,16 +22,6 @@ def group_values(df: DataFrame, key: str, value: str, out: str = "values") -> Da
         F.flatten(F.transform("_packed", lambda x: F.array_repeat(x["v"], x["n"].cast("int")))).alias(out))
 
 
-def reduce_sum(df: DataFrame, key: str, value: str, out: str = "total") -> DataFrame:
-    """``key, total``: sum of values per key, combined per task before the shuffle."""
-    return df.groupBy(key).agg(F.sum(value).alias(out))
-
-
-def reduce_max(df: DataFrame, key: str, value: str, out: str = "maximum") -> DataFrame:
-    """``key, maximum``: largest value per key."""
-    return df.groupBy(key).agg(F.max(value).alias(out))
-
-
 def max_of_partial_sums(df: DataFrame, key: str, value: str | None, bucket: str, out: str = "max_count") -> DataFrame:
     """``key, max_count``: sum the values (or count rows) within each bucket, then take the largest.
 

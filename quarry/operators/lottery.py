@@ -23,16 +23,16 @@ def applicant_multipliers(applications: DataFrame, winners: DataFrame, since: st
     """``carNum, multiplier`` for every applicant with a qualifying win.
 
     Pairing each application row with each qualifying win row and counting pairs per draw equals
-    (application rows in the draw) x (qualifying wins), so the wins are counted per applicant first and
-    joined once: the join never fans out, and it drops every applicant without a win before the
-    per-draw counting. Codes match exactly; null codes never match.
+    (application rows in the draw) x (qualifying wins). Both sides are counted first, so an applicant
+    reaches the join with one row per draw, however many entries they hold, and it never fans out.
+    Codes match exactly; null codes never match.
     """
     wins = qualifying_wins(winners, since)
-    per_draw = (applications.select("carNum", "batchNum")
-                .join(wins, "carNum")
+    per_draw = (applications.where(F.col("carNum").isNotNull())
                 .groupBy("carNum", "batchNum")
-                .agg(F.count(F.lit(1)).alias("rows"), F.max("wins").alias("wins")))
-    return (per_draw.groupBy("carNum")
+                .agg(F.count(F.lit(1)).alias("rows")))
+    return (per_draw.join(wins, "carNum")
+            .groupBy("carNum")
             .agg(F.max(F.col("rows") * F.col("wins")).alias("multiplier")))
 
 

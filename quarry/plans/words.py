@@ -82,11 +82,10 @@ def keyword_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_counts_by_list(spark: SparkSession, root: str) -> DataFrame:
-    """As :func:`keyword_counts`, matching the tokens against a list shipped with the task."""
-    kw = read(spark, root, "watch_words").where(F.col("word").isNotNull()).distinct()
-    if kw.limit(100_001).count() > 100_000:
-        raise ValueError("keyword list too long to ship with every task; use keyword_counts")
-    return text.keyword_counts_by_list(_lines(spark, root).select("line"), [r.word for r in kw.collect()])
+    """As :func:`keyword_counts`, matching each token against the list of all keywords."""
+    keywords = read(spark, root, "watch_words").agg(F.collect_set("word")).scalar()
+    hits = text.words(_lines(spark, root).select("line")).where(F.array_contains(keywords, F.col("word")))
+    return hits.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def top_words_with_empty_count(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

@@ -1,16 +1,9 @@
 """A running count of calls per caller province over the message stream.
 
-A redelivered message repeats its topic position. Two ways to recognise redeliveries are offered:
-
-- ``dedupe="offsets"`` (default, exact): each topic partition is delivered in offset order (as Kafka
-  does), so a message is new exactly when its offset is above the highest offset already counted for
-  its partition. The state is that one number per topic partition, kept in Spark's state store by a
-  grouped stateful operator; nothing is ever dropped as late. Each micro-batch's new messages are
-  reduced to counts per province before they leave the operator.
-- ``dedupe="watermark"``: positions are remembered for ``redelivery_window`` of broker time. The window
-  must cover how long after the original a redelivery can arrive and how far one partition can lag
-  behind the newest message read, because a message older than the watermark is treated as late and
-  not counted. Use it for sources that do not deliver partitions in order.
+A redelivered message repeats its topic position. The count remembers every position it has counted, one bit
+each, so messages may arrive in any order and however late. Positions are kept by range of offsets: a range
+is a state of its own, which also spreads a busy topic partition over many tasks. Each micro-batch's new
+messages are reduced to counts per province before they leave the operator.
 
 The province totals are a small state (one row per province). Bad messages go to a quarantine written
 by a second, stateless query with its own checkpoint.
@@ -22,6 +15,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -30,11 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.calls import POSITION
-from quarry.operators.calls import calls_per_location, decode_messages, good_calls, rejected_messages
+from quarry.operators.calls import decode_messages, good_calls, rejected_messages
 
 # The stateful function runs in Python workers; ship this module by value so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Offsets remembered together, in a state of an eighth as many bytes.
+OFFSETS_PER_STATE = 65_536
+
 
 @dataclass
 class RunningCounts:
@@ -50,41 +47,29 @@ class RunningCounts:
         self.quarantine.stop()
 
 
-def _new_since_high_water_mark(key: tuple, batches: Iterator[pd.DataFrame],
-                               state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per topic partition: count the batch's messages above the partition's highest counted offset."""
-    high = state.get[0] if state.exists else -1
-    top = high
-    fresh = []
+def _not_yet_counted(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per range of offsets: count the messages whose offset was not seen before."""
+    seen = np.unpackbits(np.frombuffer(state.get[0], dtype=np.uint8)).astype(bool) if state.exists \
+        else np.zeros(OFFSETS_PER_STATE, dtype=bool)
     for pdf in batches:
-        if len(pdf):
-            fresh.append(pdf[pdf["offset"] > high])
-            top = max(top, int(pdf["offset"].max()))
-    state.update((top,))
-    if fresh:
-        new = pd.concat(fresh).drop_duplicates("offset")
-        if len(new):
-            per_location = new.groupby("impi_from_location", dropna=False).size()
-            yield pd.DataFrame({"location": list(per_location.index),
-                                "calls": per_location.to_numpy(dtype="int64")})
-
-
-def _counts_by_offsets(calls: DataFrame) -> DataFrame:
-    deltas = (calls.select(*POSITION, "impi_from_location")
-              .groupBy("topic", "partition")
-              .applyInPandasWithState(_new_since_high_water_mark, "location string, calls long", "high long",
+        pdf = pdf.drop_duplicates("offset")
+        place = pdf["offset"].to_numpy() % OFFSETS_PER_STATE
+        per_location = pdf[~seen[place]].groupby("impi_from_location", dropna=False).size()
+        seen[place] = True
+        yield pd.DataFrame({"location": list(per_location.index), "calls": per_location.to_numpy(dtype="int64")})
+    state.update((np.packbits(seen).tobytes(),))
+
+
+def _count_once(calls: DataFrame) -> DataFrame:
+    deltas = (calls.select(*POSITION, "impi_from_location", F.expr(f"offset div {OFFSETS_PER_STATE}").alias("offset_range"))
+              .groupBy("topic", "partition", "offset_range")
+              .applyInPandasWithState(_not_yet_counted, "location string, calls long", "seen binary",
                                       "append", GroupStateTimeout.NoTimeout))
     return deltas.groupBy("location").agg(F.sum("calls").alias("calls"))
 
 
-def _counts_by_watermark(calls: DataFrame, redelivery_window: str) -> DataFrame:
-    unique = calls.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(list(POSITION))
-    return calls_per_location(unique)
-
-
 def running_calls_per_location(messages: DataFrame, results: str, checkpoint: str, quarantine: str,
-                               dedupe: str = "offsets", redelivery_window: str = "1 day", interval_s: int = 20,
-                               available_now: bool = False, spread: bool = False) -> RunningCounts:
+                               interval_s: int = 20, available_now: bool = False, spread: bool = False) -> RunningCounts:
     """Start the count; after every micro-batch ``results`` holds the full ``location, calls`` table.
 
     ``spread`` deals the messages over the cluster's task slots before decoding, for sources that
@@ -92,14 +77,10 @@ def running_calls_per_location(messages: DataFrame, results: str, checkpoint: st
     price of one more shuffle of the raw messages. A Kafka source with many partitions is better
     decoded where it is read, so leave it off there.
     """
-    if dedupe not in ("offsets", "watermark"):
-        raise ValueError("dedupe must be 'offsets' or 'watermark'")
     if spread:
         messages = messages.repartition(messages.sparkSession.sparkContext.defaultParallelism)
-    keep = POSITION + ("timestamp",)
-    decoded = decode_messages(messages, keep=keep, keep_value=True)
-    calls = good_calls(decoded, keep=keep)
-    counts = _counts_by_offsets(calls) if dedupe == "offsets" else _counts_by_watermark(calls, redelivery_window)
+    decoded = decode_messages(messages, keep=POSITION + ("timestamp",), keep_value=True)
+    counts = _count_once(good_calls(decoded, keep=POSITION))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(results)

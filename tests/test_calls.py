@@ -169,3 +169,14 @@ def test_hot_caller_with_a_third_of_all_calls(spark):
     assert Counter(hot) == Counter(expected)
     top = ops.top_callers(calls, 3).collect()
     assert top[0].impi_from == "HOT" and top[0].calls == n // 3
+
+
+def test_text_after_a_message_makes_it_bad(spark):
+    from quarry.operators.calls import decode_messages, good_calls
+    # made-up broken messages, and a whole one with white space after it
+    values = ['{"impiFrom":"1"} junk}', '{"impiFrom":"1"}{"impiFrom":"2"}', '{"impiFrom":"1"},{"impiFrom":"2"}',
+              '{"impiFrom":"1"}],[{"impiFrom":"2"}', '{"impiFrom":"1"},"b":{"c":2}', '{"impiFrom":"3"} \n']
+    messages = spark.createDataFrame([("t", 0, i, None, None, v) for i, v in enumerate(values)],
+                                     "topic string, partition int, offset long, timestamp timestamp, key string, value string")
+    good = good_calls(decode_messages(messages))
+    assert [r["impi_from"] for r in good.collect()] == ["3"]

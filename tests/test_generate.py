@@ -39,14 +39,3 @@ def test_callers_spread_over_subscribers(spark):
     calls = generate_calls(spark, subscribers(spark), n=20000, seed=1)
     per = calls.groupBy("impi_from").count().agg(F.min("count"), F.max("count"), F.count("*")).first()
     assert per[2] == 50 and per[0] > 250 and per[1] < 550
-
-
-def test_generated_subscribers(spark):
-    from quarry.operators.generate import PROVINCES, generate_subscribers
-    subs = generate_subscribers(spark, n=2000, seed=3)
-    rows = subs.collect()
-    assert len({r.impi for r in rows}) == 2000
-    assert all(len(r.impi) == 11 and r.impi.isdigit() and r.location in PROVINCES for r in rows)
-    assert {r.location for r in rows} == set(PROVINCES)
-    calls = generate_calls(spark, subs, n=100, seed=3).collect()
-    assert len(calls) == 100

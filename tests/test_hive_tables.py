@@ -17,7 +17,7 @@ SCRIPT = textwrap.dedent('''
              .config("javax.jdo.option.ConnectionURL", "jdbc:derby:;databaseName=" + d + "/metastore;create=true")
              .enableHiveSupport().getOrCreate())
     spark.sql("CREATE TABLE pos_t (caller STRING, location STRING, callee STRING) STORED AS ORC")
-    src = spark.createDataFrame([("Bob", "Alice", "BEIJING")], "_3 string, _1 string, _2 string")
+    src = spark.createDataFrame([("first", "second", "third")], "_3 string, _1 string, _2 string")
     tables.insert_by_position(src, "pos_t")
     tables.insert_by_position(src, "pos_t")
     spark.sql("CREATE TABLE part_t (impi_from STRING, call_duration INT) PARTITIONED BY (loc STRING) STORED AS ORC")
@@ -44,6 +44,6 @@ def test_hive_format_inserts(tmp_path):
     lines = [line for line in proc.stdout.splitlines() if line.startswith("RESULT ")]
     assert lines, proc.stderr[-2000:]
     out = json.loads(lines[-1][len("RESULT "):])
-    assert out["pos"] == [["Bob", "Alice", "BEIJING"]] * 2
+    assert out["pos"] == [["first", "second", "third"]] * 2
     assert out["part"] == sorted([["1", 5, "HENAN"], ["2", 6, "beijing "], ["3", 7, None]] * 2, key=repr)
     assert out["partitions"] == sorted(["loc=HENAN", "loc=beijing ", "loc=__HIVE_DEFAULT_PARTITION__"])

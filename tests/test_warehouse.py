@@ -31,9 +31,9 @@ def name():
 def test_insert_by_position_ignores_names(spark, tmp_path):
     t = name()
     tables.create_orc_table(spark, t, "caller STRING, location STRING, callee STRING", str(tmp_path / t))
-    src = spark.createDataFrame([("Bob", "Alice", "BEIJING")], "_3 string, _1 string, _2 string")
+    src = spark.createDataFrame([("first", "second", "third")], "_3 string, _1 string, _2 string")
     tables.insert_by_position(src, t)
-    assert [tuple(r) for r in spark.table(t).collect()] == [("Bob", "Alice", "BEIJING")]
+    assert [tuple(r) for r in spark.table(t).collect()] == [("first", "second", "third")]
     tables.insert_by_position(src, t)
     assert spark.table(t).count() == 2
 
