@@ -85,10 +85,15 @@ def compress_call_history_table(spark: SparkSession, root: str, codec: str = "sn
 
 
 def partition_call_history_by_location(spark: SparkSession, root: str) -> DataFrame:
-    """Append call history to a table partitioned by caller province, each row routed by its value."""
+    """Append call history to a table partitioned by caller province, each row routed by its value.
+
+    The partition column ``location_key`` is ``partition_key`` of the province, which itself is stored as it is.
+    """
     name = unique_name("calls_by_location")
-    tables.create_orc_table(spark, name, CALL_DDL, scratch_path(spark, name), partitioned_by=["impi_from_location"])
-    tables.append_partitioned(_history(spark, root), name, ["impi_from_location"])
+    tables.create_orc_table(spark, name, f"{CALL_DDL}, location_key STRING", scratch_path(spark, name),
+                            partitioned_by=["location_key"])
+    keyed = _history(spark, root).withColumn("location_key", tables.partition_key(F.col("impi_from_location")))
+    tables.append_partitioned(keyed, name, ["location_key"])
     return spark.table(name).select(*CALL_COLUMNS)
 
 

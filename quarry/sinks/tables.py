@@ -9,7 +9,8 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _quote(text: str) -> str:
@@ -25,14 +26,6 @@ def create_orc_table(spark: SparkSession, name: str, columns_ddl: str, location:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}) USING orc{parts}{options}{where}")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """The storage folder of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    if not rows:
-        raise ValueError(f"table {name} has no location")
-    return rows[0].data_type
-
-
 def insert_by_position(df: DataFrame, name: str, files: int | None = None) -> None:
     """Append to an existing table matching columns by position; column names are ignored."""
     (df.repartition(files) if files else df).write.insertInto(name)
@@ -65,13 +58,23 @@ def allow_dynamic_partitions(spark: SparkSession, max_partitions: int = 100_000,
         spark.conf.set(key, value)
 
 
+def partition_key(value: Column) -> Column:
+    """The text to partition by so that every ``value`` can be told apart and read back.
+
+    A partition folder cannot hold an empty text (it reads back as null), so values get a prefix. Null
+    stays null. Keep the value itself as an ordinary column, and filter on the key to prune.
+    """
+    return F.concat(F.lit("v_"), value)
+
+
 def append_partitioned(df: DataFrame, name: str, keys: Sequence[str]) -> None:
     """Append rows routed to partitions by the values of ``keys``, with no static partition value.
 
-    Append only: existing partitions are never replaced.
+    Append only: existing partitions are never replaced. Rows are first gathered by ``keys``, so the number
+    of files follows the data and not tasks times partitions; adaptive execution splits large partitions.
     """
     others = [c for c in df.columns if c not in keys]
-    df.select(*others, *keys).write.insertInto(name, overwrite=False)
+    df.select(*others, *keys).hint("rebalance", *map(F.col, keys)).write.insertInto(name, overwrite=False)
 
 
 def write_table_compressed(df: DataFrame, name: str, codec: str, location: str | None = None) -> None:

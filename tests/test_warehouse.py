@@ -12,7 +12,7 @@ from quarry.functions.calls import CALL_DDL
 from quarry.session import local_path
 from quarry.sinks import files, tables
 from quarry.sources.files import scan_table_fresh, sql_over_view
-from quarry.sources.jdbc import read_jdbc, string_range_predicates
+from quarry.sources.jdbc import read_jdbc, string_range_bounds, string_range_predicates
 from tests.conftest import plan_text
 
 # made-up call rows: a repeat, an empty record and a padded lower-case province
@@ -76,6 +76,21 @@ def test_partitioned_append_routes_by_value_and_prunes(spark, tmp_path, calls):
     assert back.where(F.col("impi_from_location").isNull()).count() == 2
 
 
+def test_partition_key_keeps_every_province(spark, tmp_path):
+    t = name()
+    provinces = [None, "", " ", "hebei", "HEBEI", "HEBEI ", "v_", "a=b/c"]  # made up, to be told apart
+    tables.create_orc_table(spark, t, "n INT, province STRING, k STRING", str(tmp_path / t), partitioned_by=["k"])
+    rows = spark.createDataFrame(list(enumerate(provinces)), "n int, province string")
+    many = rows.unionAll(rows).unionAll(rows).repartition(8)
+    tables.append_partitioned(many.withColumn("k", tables.partition_key(F.col("province"))), t, ["k"])
+    back = spark.table(t)
+    assert sorted(map(tuple, back.select("n", "province").collect())) == sorted(3 * list(enumerate(provinces)))
+    one = back.where(F.col("k") == tables.partition_key(F.lit("")))
+    assert [r.n for r in one.collect()] == [1, 1, 1]
+    assert re.search(r"PartitionFilters: \[isnotnull\(k#\d+\), \(k#\d+ = v_\)\]", plan_text(one))
+    assert len(back.inputFiles()) == len(provinces)
+
+
 def test_bounded_number_of_files(spark, tmp_path, calls):
     path = str(tmp_path / "orc")
     files.append_orc(calls, path, files=1)
@@ -152,6 +167,24 @@ def test_jdbc_partitioned_read_returns_every_row_once(spark):
     assert sorted(map(tuple, df.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_jdbc_ranges_follow_the_stored_values(spark):
+    # made-up numbers that share a long prefix, with repeats and nulls, in an in-memory database of this JVM
+    url = f"jdbc:derby:memory:{name()}"
+    login = {"user": "reader", "password": "made-up"}
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    rows = [(f"138000{i % 300:05d}", i) for i in range(400)] + [(None, i) for i in range(3)]
+    known = spark.createDataFrame(rows[:400], "impi string, n int")
+    known.coalesce(1).write.jdbc(url + ";create=true", "NUMS", properties={
+        "driver": driver, "createTableColumnTypes": "impi VARCHAR(32)", **login})
+    # this driver writes no null texts; rows without the column get them
+    spark.range(3).selectExpr("int(id) AS n").write.jdbc(url, "NUMS", "append", {"driver": driver, **login})
+    bounds = string_range_bounds(spark, url, "NUMS", '"impi"', ranges=8, driver=driver, **login)
+    df = read_jdbc(spark, url, "NUMS", predicates=string_range_predicates('"impi"', bounds), driver=driver, **login)
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 403 and len(sizes) >= 8 and max(sizes) <= 60
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_local_path_strips_scheme():
     assert local_path("file:/tmp/x") == "/tmp/x" and local_path("/tmp/x") == "/tmp/x"
 
