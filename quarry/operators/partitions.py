@@ -1,122 +1,66 @@
-"""Per-partition Python work, for logic that needs set-up once per task or a side effect.
+"""Work that belongs to the partition: where a row was processed, and delivery to outside systems.
 
-These are the slow path: each task streams Arrow batches to a Python worker. Use them only where a
-built-in expression cannot do the job (a client connection, a per-task resource, a side effect).
+Delivery is the slow path: each task streams Arrow batches to a Python worker. Use it only for side effects
+that Spark has no writer for.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 # Functions of this module run in Python workers; ship them by value so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _open_folder(uri: str):
-    """The pyarrow file system and folder path of ``uri``, with the folder created and the task ids.
+class Client(Protocol):
+    """A connection to an outside system."""
 
-    Returns ``(filesystem, folder, partition_id, attempt_id)``.
-    """
-    from pyarrow import fs
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    filesystem, folder = fs.FileSystem.from_uri(uri)
-    filesystem.create_dir(folder, recursive=True)
-    ctx = TaskContext.get()
-    return filesystem, folder, (ctx.partitionId() if ctx else 0), (ctx.taskAttemptId() if ctx else 0)
+    def send(self, batch: pa.RecordBatch) -> None: ...
 
+    def close(self) -> None: ...
 
-def map_partitions(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                   schema: str) -> DataFrame:
-    """``fn`` applied to each partition's Arrow batches, with whatever set-up it does run once per task."""
-    return df.mapInArrow(fn, schema)
 
+class LogClient:
+    """Writes every row to the log of the executor that holds it."""
 
-def _digest_batches(word_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ctx = TaskContext.get()
-        partition_id = ctx.partitionId() if ctx is not None else 0
-        md5 = hashlib.md5  # set up once per partition
-        for batch in batches:
-            words = batch.column(batch.schema.get_field_index(word_col)).to_pylist()
-            hashes = [None if w is None else md5(w.encode("utf-8")).hexdigest() for w in words]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.string()), pa.array(hashes, pa.string()),
-                 pa.array([partition_id] * len(words), pa.int32())],
-                names=["word", "hash", "partition_id"])
-    return run
+    def send(self, batch: pa.RecordBatch) -> None:
+        sys.stderr.writelines(f"{row}\n" for row in batch.to_pylist())
 
+    def close(self) -> None:
+        sys.stderr.flush()
 
-def hash_words_per_partition(words: DataFrame, word_col: str = "word") -> DataFrame:
-    """``word, hash, partition_id``: MD5 of each word computed per partition, tagged with its index."""
-    return map_partitions(words.select(word_col), _digest_batches(word_col),
-                          "word string, hash string, partition_id int")
 
-
-def for_each_partition(df: DataFrame, fn: Callable[[Iterable], None]) -> None:
-    """Run ``fn`` on the rows of every partition, on the executors."""
-    df.foreachPartition(fn)
+def hash_words_per_partition(words: DataFrame, word_col: str = "word") -> DataFrame:
+    """``word, hash, partition_id``: MD5 of each word and the index of the partition that computed it."""
+    return words.select(F.col(word_col).alias("word"), F.md5(word_col).alias("hash"),
+                        F.spark_partition_id().alias("partition_id"))
 
 
-class FolderSink:
-    """A stand-in outside system: every partition delivers its rows as one JSON-lines file.
+def deliver(df: DataFrame, connect: Callable[[], Client]) -> DataFrame:
+    """Send every row to the system that ``connect`` opens, once per partition, on the executors.
 
-    Each task attempt writes a hidden temporary file and renames it to a name fixed by the partition
-    index, so a retried or speculative attempt replaces the earlier delivery whole instead of adding a
-    second one, and readers never see a half-written file. ``uri`` may be any file system URI that
-    pyarrow can open from the executors.
+    Returns ``partition_id, delivered`` for each partition, stored, so reading it sends nothing again. A task
+    that Spark retries sends its rows again: the receiving system should take repeats.
     """
-
-    def __init__(self, uri: str):
-        self.uri = uri.rstrip("/")
-
-    def __call__(self, rows: Iterable) -> None:
-        filesystem, root, pid, attempt = _open_folder(self.uri)
-        final = f"{root}/part-{pid:05d}.jsonl"
-        staging = f"{root}/.part-{pid:05d}.jsonl.attempt-{attempt}"
-        with filesystem.open_output_stream(staging) as out:
-            for row in rows:
-                out.write((json.dumps(row.asDict(), ensure_ascii=False) + "\n").encode("utf-8"))
-        filesystem.move(staging, final)
-
-
-def _deliver_parquet(uri: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow.parquet as pq
-        filesystem, root, pid, attempt = _open_folder(uri)
-        staging = f"{root}/.part-{pid:05d}.parquet.attempt-{attempt}"
-        delivered = 0
-        writer = None
+        client, delivered = connect(), 0
         try:
             for batch in batches:
-                if writer is None:
-                    writer = pq.ParquetWriter(staging, batch.schema, filesystem=filesystem)
-                writer.write_batch(batch)
+                client.send(batch)
                 delivered += batch.num_rows
         finally:
-            if writer is not None:
-                writer.close()
-        if writer is not None:
-            filesystem.move(staging, f"{root}/part-{pid:05d}.parquet")
-        yield pa.RecordBatch.from_arrays([pa.array([pid], pa.int32()), pa.array([delivered], pa.int64())],
-                                         names=["partition_id", "delivered"])
-    return run
+            client.close()
+        yield pa.RecordBatch.from_pydict({"partition_id": pa.array([TaskContext.get().partitionId()], pa.int32()),
+                                          "delivered": pa.array([delivered], pa.int64())})
 
-
-def deliver_batches(df: DataFrame, uri: str) -> int:
-    """Deliver every row to a folder of Parquet files, one per partition, from the executors.
-
-    Rows travel to Python as Arrow batches and are written as they come. A retried or speculative
-    attempt replaces its partition's file whole (write to a hidden name, then rename). Returns the
-    number of rows delivered.
-    """
-    receipts = df.mapInArrow(_deliver_parquet(uri.rstrip("/")), "partition_id int, delivered long")
-    return int(receipts.agg(F.coalesce(F.sum("delivered"), F.lit(0))).first()[0])
+    checkpoint_root(df.sparkSession)
+    return df.mapInArrow(run, "partition_id int, delivered long").checkpoint()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from quarry.functions.random import uniform_int
 from quarry.operators import partitions, text
 from quarry.operators.keyed import max_of_partial_sums
 from quarry.plans import read
-from quarry.session import scratch_path
+from quarry.session import checkpoint_root, scratch_path
 
 _TOKENS = "WITH t AS (SELECT unnest(string_split(line, ' ')) AS word FROM article_lines)"
 
@@ -32,6 +34,12 @@ KEYWORD_COUNTS_SQL = _TOKENS + """
 SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM t WHERE word IN (SELECT word FROM watch_words) GROUP BY word
 """
 
+CACHED_TOKEN_REPORTS_SQL = f"""
+SELECT 'top_words' AS report, word AS item, cnt FROM ({TOP_WORDS_SQL})
+UNION ALL SELECT 'top_hashed_words', hash, cnt FROM ({TOP_HASHED_WORDS_SQL})
+UNION ALL SELECT 'keyword_counts', word, cnt FROM ({KEYWORD_COUNTS_SQL})
+"""
+
 TOP_WORDS_WITH_EMPTY_COUNT_SQL = _TOKENS + """,
 c AS (SELECT word, count(*) AS cnt FROM t GROUP BY word)
 SELECT CAST(cnt AS BIGINT) AS cnt, word,
@@ -113,7 +121,7 @@ def word_max_random_score(spark: SparkSession, root: str, lo: int = 0, hi: int =
 
 
 def hash_words_per_partition(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct word with its MD5, computed with per-partition set-up, and the partition index."""
+    """Each distinct word with its MD5 and the index of the partition that computed it."""
     distinct_words = text.words(_lines(spark, root)).select("word").distinct()
     return partitions.hash_words_per_partition(distinct_words)
 
@@ -128,13 +136,22 @@ def export_word_frequencies(spark: SparkSession, root: str, path: str | None = N
     return text.parse_frequency_lines(spark.read.text(path))
 
 
-def deliver_tokens_to_sink(spark: SparkSession, root: str, sink_uri: str | None = None) -> DataFrame:
-    """Deliver every token to an outside system from the executors, then read back what arrived.
-
-    Each partition hands its tokens over as Arrow batches and the sink stores them as one file per
-    partition; the returned frame is what the sink received.
-    """
-    sink_uri = sink_uri or scratch_path(spark, "token-sink")
+def deliver_tokens_to_sink(spark: SparkSession, root: str,
+                           connect: Callable[[], partitions.Client] = partitions.LogClient) -> DataFrame:
+    """Send every token to an outside system (by default the executors' logs) and count what each partition sent."""
     tokens = text.tokenize(_lines(spark, root), keep=("path", "line_no"), with_position=True)
-    partitions.deliver_batches(tokens, sink_uri)
-    return spark.read.parquet(sink_uri).select("path", "line_no", "pos", "token")
+    return partitions.deliver(tokens, connect)
+
+
+def cached_token_reports(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Top words, top hashed words and keyword counts in one table, from one tokenization of the lines."""
+    checkpoint_root(spark)
+    reports = text.word_reports(_lines(spark, root), read(spark, root, "watch_words"), k)
+    counts = reports.pop("counts")
+    items = {"top_words": "word", "top_hashed_words": "hash", "keyword_counts": "word"}
+    rows = [reports[name].select(F.lit(name).alias("report"), F.col(item).alias("item"), "cnt")
+            for name, item in items.items()]
+    try:
+        return rows[0].unionByName(rows[1]).unionByName(rows[2]).checkpoint()
+    finally:
+        counts.unpersist()

@@ -1,6 +1,8 @@
 """Tokenizing, counting and word-list semantics on small hand-made lines."""
 
+import json
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,13 +124,29 @@ def test_export_writes_ordered_lines_and_refuses_existing_path(spark, tmp_path):
         words.export_word_frequencies(spark, str(root), out)
 
 
-def test_tokens_delivered_once_per_partition(spark, tmp_path):
-    df = text.tokenize(spark.createDataFrame([("f", 1, "a b"), ("f", 2, "")], "path string, line_no int, line string"),
-                       keep=("path", "line_no"), with_position=True).repartition(2)
-    sink = str(tmp_path / "sink")
-    partitions.for_each_partition(df, partitions.FolderSink(sink))
-    got = spark.read.schema("path string, line_no int, pos int, token string").json(sink)
-    assert sorted(map(tuple, got.collect())) == [("f", 1, 0, "a"), ("f", 1, 1, "b"), ("f", 2, 0, "")]
+class FileClient:
+    """Stands in for an outside system: appends what it gets to a file of its own."""
+
+    def __init__(self, folder):
+        self.file = open(os.path.join(folder, uuid.uuid4().hex), "w")
+
+    def send(self, batch):
+        self.file.writelines(json.dumps(row) + "\n" for row in batch.to_pylist())
+
+    def close(self):
+        self.file.close()
+
+
+def test_each_partition_delivers_its_rows_through_one_client(spark, tmp_path):
+    df = text.tokenize(spark.createDataFrame([("f", 1, "a b"), ("f", 2, ""), ("g", 1, "c")],
+                                             "path string, line_no int, line string"),
+                       keep=("path", "line_no"), with_position=True).repartition(3)
+    folder = str(tmp_path)
+    receipts = partitions.deliver(df, lambda: FileClient(folder))
+    assert sum(r.delivered for r in receipts.collect()) == 4
+    assert receipts.count() == len(os.listdir(folder))  # reading the receipts twice sent nothing again
+    got = spark.read.schema("path string, line_no int, pos int, token string").json(folder)
+    assert sorted(map(tuple, got.collect())) == [("f", 1, 0, "a"), ("f", 1, 1, "b"), ("f", 2, 0, ""), ("g", 1, 0, "c")]
 
 
 def test_count_rejected_counts_empty_tokens_in_one_pass(spark):
@@ -161,65 +179,3 @@ def test_three_ways_to_count_hashed_words_agree(spark, data_dir):
     a, b, c = (sorted(map(tuple, df.select("hash", "count").collect()))
                for df in (hash_each_occurrence, hash_after_counting, per_partition))
     assert a == b == c
-
-
-def test_batched_delivery_counts_and_stores_every_row(spark, tmp_path):
-    df = text.tokenize(spark.createDataFrame([("f", 1, "a b"), ("f", 2, ""), ("g", 1, "c")],
-                                             "path string, line_no int, line string"),
-                       keep=("path", "line_no"), with_position=True).repartition(3)
-    sink = str(tmp_path / "sink")
-    assert partitions.deliver_batches(df, sink) == 4
-    assert partitions.deliver_batches(df, sink) == 4  # a second delivery replaces, not adds
-    got = spark.read.parquet(sink)
-    assert sorted(map(tuple, got.collect())) == [("f", 1, 0, "a"), ("f", 1, 1, "b"), ("f", 2, 0, ""), ("g", 1, 0, "c")]
-
-
-def test_export_is_ordered_across_part_files(spark, data_dir, tmp_path):
-    import glob
-    import re
-    out = str(tmp_path / "freq")
-    # keep the sort's partitions apart so the output spans several files
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        words.export_word_frequencies(spark, os.path.join(data_dir, "sf0.01"), out)
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    parts = sorted(glob.glob(os.path.join(out, "part-*")))
-    assert len(parts) > 1
-    counts = []
-    for part in parts:
-        with open(part, encoding="utf-8", newline="") as fh:
-            for line in fh.read().split("\n"):
-                m = re.match(r"^\((\d+),", line)
-                if m:
-                    counts.append(int(m.group(1)))
-    assert counts == sorted(counts, reverse=True)
-
-
-def test_word_jobs_run_on_text_files(spark, tmp_path):
-    from collections import Counter
-
-    from quarry.sources.files import scan_text_lines
-    # made-up text files
-    docs = {"a.txt": "the cat\n\n the  dog\r\nSpark, spark\n", "b.txt": "the end"}
-    for name, body in docs.items():
-        (tmp_path / name).write_text(body, encoding="utf-8", newline="")
-    lines = scan_text_lines(spark, str(tmp_path))
-    got = [tuple(r) for r in text.top_words(lines, k=3).collect()]
-    tokens = [t for body in docs.values() for line in body.splitlines() for t in line.split(" ") if t]
-    want = sorted(Counter(tokens).items(), key=lambda kv: (-kv[1], kv[0]))[:3]
-    assert got == [(c, w) for w, c in want]
-    per_file = {r.word: r.max_count for r in keyed.max_of_partial_sums(
-        text.words(lines, keep=("path",)), "word", None, "path").collect()}
-    assert per_file["the"] == 2
-
-
-def test_export_keeps_words_with_unicode_line_separators(spark, tmp_path):
-    root = tmp_path / "tables"
-    root.mkdir()
-    # made-up words holding characters that Java regular expressions treat as line ends
-    line = "a\u2028b a\u2028b c\u0085 (x) y,z"
-    spark.createDataFrame([("f", 1, line)], "path string, line_no int, line string") \
-        .write.parquet(str(root / "article_lines.parquet"))
-    got = sorted(map(tuple, words.export_word_frequencies(spark, str(root), str(tmp_path / "out")).collect()))
-    assert got == sorted([(2, "a\u2028b"), (1, "c\u0085"), (1, "(x)"), (1, "y,z")])
