@@ -8,7 +8,7 @@ can be kilobytes) never crosses a shuffle unless the output needs it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.calls import (
@@ -220,3 +220,26 @@ def topic_partition_summary(messages: DataFrame) -> DataFrame:
 def encode_calls(calls: DataFrame) -> DataFrame:
     """``value``: each call as its JSON message."""
     return calls.select(encode_call_json().alias("value"))
+
+
+def busiest_hours(calls: DataFrame, span_ms: int = 3_600_000) -> DataFrame:
+    """``impi_from, peak_start, peak_calls``: each caller's largest number of calls within ``span_ms``.
+
+    The span starts at one of the caller's calls, the earliest if several reach the peak. Replayed rows count
+    once; rows without caller or time are left out. Callers are split by day, so that one with many calls is
+    spread over tasks; calls early in a day also count for spans that began the day before.
+    """
+    day = 24 * span_ms
+    time = F.col("call_time")
+
+    def day_of(moment: Column) -> Column:
+        return moment - F.pmod(moment, F.lit(day))
+
+    at = (calls.select(*CALL_COLUMNS).where(F.col("impi_from").isNotNull() & (time != 0)).distinct()
+          .groupBy("impi_from", "call_time").agg(F.count(F.lit(1)).alias("n")))
+    days = F.array_distinct(F.array(day_of(time), day_of(time - (span_ms - 1))))
+    span = Window.partitionBy("impi_from", "day").orderBy("call_time").rangeBetween(0, span_ms - 1)
+    counted = at.withColumn("day", F.explode(days)).withColumn("calls", F.sum("n").over(span))
+    peak = F.max(F.struct("calls", (-time).alias("before")))
+    return (counted.where(F.col("day") == day_of(time)).groupBy("impi_from").agg(peak.alias("peak"))
+            .select("impi_from", (-F.col("peak.before")).alias("peak_start"), F.col("peak.calls").alias("peak_calls")))

@@ -47,3 +47,17 @@ def entries_per_draw(applications: DataFrame) -> DataFrame:
     """``batchNum, entries, applicants`` per draw month value, taken verbatim."""
     return (applications.groupBy("batchNum")
             .agg(F.count(F.lit(1)).alias("entries"), F.countDistinct("carNum").alias("applicants")))
+
+
+def win_rates(applications: DataFrame, winners: DataFrame, since: str = "201601") -> DataFrame:
+    """``multiplier, entrants, winners, win_rate`` over the draws at or after ``since``.
+
+    An entrant is an applicant in one draw, whose multiplier is their number of entries in it.
+    """
+    draw = ["carNum", "batchNum"]
+    entrants = (applications.where((F.col("batchNum") >= F.lit(since)) & F.col("carNum").isNotNull())
+                .groupBy(draw).agg(F.count(F.lit(1)).alias("multiplier")))
+    won = winners.select(draw).distinct().withColumn("won", F.lit(True))
+    return (entrants.join(won, draw, "left").groupBy("multiplier")
+            .agg(F.count(F.lit(1)).alias("entrants"), F.count("won").alias("winners"))
+            .withColumn("win_rate", F.col("winners") / F.col("entrants")))

@@ -168,3 +168,20 @@ def word_reports(lines: DataFrame, keywords: DataFrame, k: int = 5, line_col: st
         "top_hashed_words": top_k(hashed_counts(counts), k, "hash").select("cnt", "hash"),
         "keyword_counts": counts.join(bounded_broadcast(kw), "word", "left_semi").select("word", "cnt"),
     }
+
+
+def word_files(lines: DataFrame) -> DataFrame:
+    """``word, files``: the sorted paths of all files that hold the word."""
+    return (words(lines, keep=("path",)).distinct()
+            .groupBy("word").agg(F.array_sort(F.collect_list("path")).alias("files")))
+
+
+def keyword_lines(lines: DataFrame, keywords: DataFrame) -> DataFrame:
+    """``path, line_no, line, keywords``: each line that holds listed words, with those words sorted.
+
+    Only words and line numbers go through the match; the lines themselves are joined to its result.
+    """
+    listed = keywords.select("word").distinct()
+    found = (words(lines, keep=("path", "line_no")).join(bounded_broadcast(listed), "word", "left_semi")
+             .groupBy("path", "line_no").agg(F.array_sort(F.collect_set("word")).alias("keywords")))
+    return lines.join(found, ["path", "line_no"]).select("path", "line_no", "line", "keywords")

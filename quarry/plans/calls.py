@@ -108,6 +108,15 @@ DEDUPE_CALL_HISTORY_SQL = """
 SELECT DISTINCT impi_from, impi_to, call_time, call_duration, impi_from_location FROM call_history
 """
 
+BUSIEST_HOUR_PER_CALLER_SQL = """
+WITH c AS (SELECT DISTINCT impi_from, impi_to, call_time, call_duration, impi_from_location FROM call_history
+           WHERE impi_from IS NOT NULL AND call_time <> 0),
+h AS (SELECT impi_from, call_time, count(*) OVER (PARTITION BY impi_from ORDER BY call_time
+                                                 RANGE BETWEEN CURRENT ROW AND 3599999 FOLLOWING) AS n FROM c)
+SELECT impi_from, call_time AS peak_start, CAST(n AS BIGINT) AS peak_calls FROM h
+QUALIFY row_number() OVER (PARTITION BY impi_from ORDER BY n DESC, call_time) = 1
+"""
+
 ENCODE_CALLS_JSON_SQL = """
 SELECT '{' || concat_ws(',',
   CASE WHEN impi_from IS NOT NULL THEN '"impiFrom":' || CAST(to_json(impi_from) AS VARCHAR) END,
@@ -264,3 +273,8 @@ def calls_per_hour(spark: SparkSession, root: str) -> DataFrame:
 def caller_home_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Calls whose recorded caller province disagrees with the caller's home province."""
     return ops.caller_home_mismatches(_history(spark, root), read(spark, root, "subscribers"))
+
+
+def busiest_hour_per_caller(spark: SparkSession, root: str) -> DataFrame:
+    """Each caller's largest number of calls within any 60 minutes, which shows automatic diallers."""
+    return ops.busiest_hours(_history(spark, root))

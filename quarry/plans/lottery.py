@@ -30,6 +30,16 @@ SELECT batchNum, CAST(count(*) AS BIGINT) AS entries, CAST(count(DISTINCT carNum
 FROM plate_applications GROUP BY batchNum
 """
 
+LOTTERY_WIN_RATE_BY_MULTIPLIER_SQL = """
+WITH e AS (SELECT carNum, batchNum, count(*) AS multiplier FROM plate_applications
+           WHERE batchNum >= '201601' AND carNum IS NOT NULL GROUP BY carNum, batchNum),
+w AS (SELECT multiplier, (carNum, batchNum) IN (SELECT (carNum, batchNum) FROM plate_winners
+                                                WHERE carNum IS NOT NULL AND batchNum IS NOT NULL) AS won FROM e)
+SELECT CAST(multiplier AS BIGINT) AS multiplier, CAST(count(*) AS BIGINT) AS entrants,
+       CAST(count(*) FILTER (won) AS BIGINT) AS winners, count(*) FILTER (won) / count(*) AS win_rate
+FROM w GROUP BY multiplier
+"""
+
 
 def lottery_multiplier_histogram(spark: SparkSession, root: str, since: str = SINCE) -> DataFrame:
     """How many winning applicants since ``since`` had each multiplier, by multiplier ascending."""
@@ -47,3 +57,8 @@ def lottery_applicant_multiplier(spark: SparkSession, root: str, since: str = SI
 def lottery_entries_per_draw(spark: SparkSession, root: str) -> DataFrame:
     """Entries and distinct applicants per draw month."""
     return lottery.entries_per_draw(read(spark, root, "plate_applications"))
+
+
+def lottery_win_rate_by_multiplier(spark: SparkSession, root: str, since: str = SINCE) -> DataFrame:
+    """Whether more entries win more often: entrants, winners and win rate per multiplier."""
+    return lottery.win_rates(read(spark, root, "plate_applications"), read(spark, root, "plate_winners"), since)

@@ -40,6 +40,18 @@ UNION ALL SELECT 'top_hashed_words', hash, cnt FROM ({TOP_HASHED_WORDS_SQL})
 UNION ALL SELECT 'keyword_counts', word, cnt FROM ({KEYWORD_COUNTS_SQL})
 """
 
+WORD_FILES_SQL = """
+WITH t AS (SELECT path, unnest(string_split(line, ' ')) AS word FROM article_lines)
+SELECT word, list(DISTINCT path ORDER BY path) AS files FROM t WHERE word <> '' GROUP BY word
+"""
+
+KEYWORD_LINES_SQL = """
+WITH t AS (SELECT path, line_no, unnest(string_split(line, ' ')) AS word FROM article_lines),
+k AS (SELECT path, line_no, list(DISTINCT word ORDER BY word) AS keywords FROM t
+      WHERE word <> '' AND word IN (SELECT word FROM watch_words) GROUP BY path, line_no)
+SELECT path, line_no, line, keywords FROM article_lines JOIN k USING (path, line_no)
+"""
+
 TOP_WORDS_WITH_EMPTY_COUNT_SQL = _TOKENS + """,
 c AS (SELECT word, count(*) AS cnt FROM t GROUP BY word)
 SELECT CAST(cnt AS BIGINT) AS cnt, word,
@@ -155,3 +167,13 @@ def cached_token_reports(spark: SparkSession, root: str, k: int = 5) -> DataFram
         return rows[0].unionByName(rows[1]).unionByName(rows[2]).checkpoint()
     finally:
         counts.unpersist()
+
+
+def word_files(spark: SparkSession, root: str) -> DataFrame:
+    """For each word, the files that hold it."""
+    return text.word_files(_lines(spark, root))
+
+
+def keyword_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line that mentions a listed keyword, with the keywords found in it."""
+    return text.keyword_lines(_lines(spark, root), read(spark, root, "watch_words"))

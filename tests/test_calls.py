@@ -180,3 +180,14 @@ def test_text_after_a_message_makes_it_bad(spark):
                                      "topic string, partition int, offset long, timestamp timestamp, key string, value string")
     good = good_calls(decode_messages(messages))
     assert [r["impi_from"] for r in good.collect()] == ["3"]
+
+
+def test_busiest_hour_crosses_midnight_and_takes_the_earliest_peak(spark):
+    from quarry.operators.calls import busiest_hours
+    hour, day = 3_600_000, 86_400_000
+    # made-up calls: three around midnight, one of them exactly an hour after the first, and a replayed row
+    times = [("a", day - 10), ("a", day + 5), ("a", day - 10 + hour), ("a", day + 5), ("b", 3 * day), ("b", 0)]
+    rows = [(who, "x", t, 1, None) for who, t in times]
+    df = spark.createDataFrame(rows, "impi_from string, impi_to string, call_time long, call_duration int, "
+                                     "impi_from_location string")
+    assert sorted(map(tuple, busiest_hours(df).collect())) == [("a", day - 10, 2), ("b", 3 * day, 1)]
