@@ -61,3 +61,16 @@ def reshape(df: DataFrame) -> DataFrame:
             .withColumn("age_next", F.col("age") + 1)
             .drop("age")
             .select("id", "name", "sex", "age_next"))
+
+
+def unsettled_ids(employees: DataFrame, salaries: DataFrame) -> DataFrame:
+    """``id, staff_versions, salary_values``: every id without exactly one staff record and one salary.
+
+    Copies of a row count once and null salaries not at all. Both tables are stacked and deduplicated
+    together, which leaves few rows per id for the count.
+    """
+    staff = employees.select("id", F.struct("name", "age", "gender").alias("record"), F.lit(None).cast("int").alias("salary"))
+    paid = salaries.select("id", F.lit(None).cast(staff.schema["record"].dataType).alias("record"), "salary")
+    counts = staff.unionByName(paid).distinct().groupBy("id").agg(
+        F.count("record").alias("staff_versions"), F.count("salary").alias("salary_values"))
+    return counts.where("staff_versions <> 1 or salary_values <> 1")

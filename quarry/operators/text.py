@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import SPECIAL_SYMBOLS, is_special_token, split_on_space, word_digest
@@ -185,3 +185,19 @@ def keyword_lines(lines: DataFrame, keywords: DataFrame) -> DataFrame:
     found = (words(lines, keep=("path", "line_no")).join(bounded_broadcast(listed), "word", "left_semi")
              .groupBy("path", "line_no").agg(F.array_sort(F.collect_set("word")).alias("keywords")))
     return lines.join(found, ["path", "line_no"]).select("path", "line_no", "line", "keywords")
+
+
+def file_keywords(lines: DataFrame, k: int = 5) -> DataFrame:
+    """``path, rank, word, score``: the ``k`` words that set each file apart from the others.
+
+    A word scores its count in the file times the logarithm of how rare it is among all files; ties go to the
+    smaller word. Occurrences are counted per file first, so the match with the number of files that hold a
+    word sees one row per file and word.
+    """
+    in_file = words(lines, keep=("path",)).groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = in_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = lines.agg(F.count_distinct("path")).scalar()
+    score = F.round(F.col("n") * F.ln((all_files + 1) / (F.col("files") + 1)), 6)
+    rank = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("score"), "word"))
+    return (in_file.join(spread, "word").select("path", "word", score.alias("score")).withColumn("rank", rank)
+            .where(F.col("rank") <= k).select("path", "rank", "word", "score"))

@@ -22,7 +22,7 @@ WITH m AS (
 ), v AS (
   SELECT *, CASE WHEN is_obj THEN value ELSE '{}' END AS obj FROM m
 ), d AS (
-  SELECT topic, "partition", "offset", "timestamp", value, is_obj,
+  SELECT topic, "partition", "offset", "timestamp", key, value, is_obj,
     json_extract_string(obj, '$.impiFrom') AS impi_from,
     json_extract_string(obj, '$.impiTo') AS impi_to,
     TRY_CAST(trunc(TRY_CAST(coalesce(json_extract_string(obj, '$.callTime'), '0') AS DECIMAL(38, 18))) AS BIGINT)
@@ -36,7 +36,8 @@ SELECT *, NOT (is_obj AND call_time IS NOT NULL AND call_duration IS NOT NULL) A
 """
 
 _GOOD = "WITH dm AS (" + DECODED_MESSAGES_SQL + "), good AS (SELECT * FROM dm WHERE NOT is_bad)"
-_UNIQUE = _GOOD + """, u AS (
+# The good calls as "u", one per topic position.
+UNIQUE_CALLS_SQL = _GOOD + """, u AS (
   SELECT DISTINCT ON (topic, "partition", "offset") * FROM good ORDER BY topic, "partition", "offset")"""
 
 DECODE_CALL_MESSAGES_SQL = _GOOD + """
@@ -47,22 +48,22 @@ CALL_MESSAGE_REJECTS_SQL = "WITH dm AS (" + DECODED_MESSAGES_SQL + """)
 SELECT topic, "partition", "offset", value FROM dm WHERE is_bad
 """
 
-CALLS_PER_LOCATION_SQL = _UNIQUE + """
+CALLS_PER_LOCATION_SQL = UNIQUE_CALLS_SQL + """
 SELECT impi_from_location AS location, CAST(count(*) AS BIGINT) AS calls FROM u GROUP BY impi_from_location
 """
 
-CALLER_DURATION_STATS_SQL = _UNIQUE + """
+CALLER_DURATION_STATS_SQL = UNIQUE_CALLS_SQL + """
 SELECT impi_from, CAST(count(*) AS BIGINT) AS calls, CAST(sum(call_duration) AS BIGINT) AS total_duration,
        sum(call_duration) / count(*) AS avg_duration
 FROM u WHERE impi_from IS NOT NULL GROUP BY impi_from
 """
 
-TOP_CALLERS_SQL = _UNIQUE + """
+TOP_CALLERS_SQL = UNIQUE_CALLS_SQL + """
 SELECT impi_from, CAST(count(*) AS BIGINT) AS calls FROM u WHERE impi_from IS NOT NULL
 GROUP BY impi_from ORDER BY calls DESC, impi_from LIMIT 10
 """
 
-LATE_CALL_MESSAGES_SQL = _UNIQUE + """
+LATE_CALL_MESSAGES_SQL = UNIQUE_CALLS_SQL + """
 SELECT topic, "partition", "offset", impi_from, call_time,
        CAST(epoch_us("timestamp") // 1000 - call_time AS BIGINT) AS lateness_ms
 FROM u WHERE call_time <> 0 AND epoch_us("timestamp") // 1000 - call_time > 3600000

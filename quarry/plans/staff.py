@@ -47,6 +47,15 @@ WHERE id IS NOT NULL AND name IS NOT NULL AND age IS NOT NULL AND gender IS NOT
 
 EMPLOYEES_SQL_VIEW_SQL = "SELECT id, name, age, gender FROM employees"
 
+STAFF_SALARY_RECONCILIATION_SQL = """
+WITH s AS (SELECT id, count(*) AS n FROM (SELECT DISTINCT id, name, age, gender FROM employees) GROUP BY id),
+p AS (SELECT id, count(DISTINCT salary) AS n FROM salaries GROUP BY id),
+i AS (SELECT id FROM s UNION SELECT id FROM p)
+SELECT i.id, CAST(coalesce(s.n, 0) AS BIGINT) AS staff_versions, CAST(coalesce(p.n, 0) AS BIGINT) AS salary_values
+FROM i LEFT JOIN s ON i.id IS NOT DISTINCT FROM s.id LEFT JOIN p ON i.id IS NOT DISTINCT FROM p.id
+WHERE coalesce(s.n, 0) <> 1 OR coalesce(p.n, 0) <> 1
+"""
+
 
 def salary_report_by_gender(spark: SparkSession, root: str) -> DataFrame:
     """Total and average salary per gender over distinct, complete staff-salary rows."""
@@ -114,3 +123,8 @@ def employees_sql_view(spark: SparkSession, root: str, view: str = "t1", replace
     else:
         df.createTempView(view)
     return spark.sql(f"select * from {view}").select(*[F.col(c) for c in ("id", "name", "age", "gender")])
+
+
+def staff_salary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Ids on which the staff and salary tables are incomplete or contradictory."""
+    return staff.unsettled_ids(read(spark, root, "employees"), read(spark, root, "salaries"))

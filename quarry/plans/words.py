@@ -52,6 +52,16 @@ k AS (SELECT path, line_no, list(DISTINCT word ORDER BY word) AS keywords FROM t
 SELECT path, line_no, line, keywords FROM article_lines JOIN k USING (path, line_no)
 """
 
+FILE_KEYWORDS_SQL = """
+WITH t AS (SELECT path, unnest(string_split(line, ' ')) AS word FROM article_lines),
+c AS (SELECT path, word, count(*) AS n FROM t WHERE word <> '' GROUP BY path, word),
+d AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+s AS (SELECT path, word, round(n * ln(((SELECT count(DISTINCT path) FROM article_lines) + 1) / (files + 1)), 6) AS score
+      FROM c JOIN d USING (word))
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word, score
+FROM s QUALIFY rank <= 5
+"""
+
 TOP_WORDS_WITH_EMPTY_COUNT_SQL = _TOKENS + """,
 c AS (SELECT word, count(*) AS cnt FROM t GROUP BY word)
 SELECT CAST(cnt AS BIGINT) AS cnt, word,
@@ -177,3 +187,8 @@ def word_files(spark: SparkSession, root: str) -> DataFrame:
 def keyword_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line that mentions a listed keyword, with the keywords found in it."""
     return text.keyword_lines(_lines(spark, root), read(spark, root, "watch_words"))
+
+
+def file_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` words that characterize each file: frequent in it and rare in the other files."""
+    return text.file_keywords(_lines(spark, root), k)

@@ -1,6 +1,7 @@
 """Tokenizing, counting and word-list semantics on small hand-made lines."""
 
 import json
+import math
 import os
 import uuid
 
@@ -179,3 +180,11 @@ def test_three_ways_to_count_hashed_words_agree(spark, data_dir):
     a, b, c = (sorted(map(tuple, df.select("hash", "count").collect()))
                for df in (hash_each_occurrence, hash_after_counting, per_partition))
     assert a == b == c
+
+
+def test_file_keywords_count_files_without_words_and_break_ties_by_word(spark):
+    lines = spark.createDataFrame([("a", "x x the"), ("a", "b c"), ("b", "the  the"), ("empty", "")], "path string, line string")
+    got = sorted(map(tuple, text.file_keywords(lines, k=3).collect()))
+    rare, common = math.log(4 / 2), math.log(4 / 3)
+    assert got == [("a", 1, "x", round(2 * rare, 6)), ("a", 2, "b", round(rare, 6)), ("a", 3, "c", round(rare, 6)),
+                   ("b", 1, "the", round(2 * common, 6))]
