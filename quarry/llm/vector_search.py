@@ -4,6 +4,9 @@ Adding one coordinate to every vector turns the largest inner product into the s
 the triangle inequality holds. The index keeps each vector with its nearest pivot and its distance to it,
 sorted and cut into blocks, so a block is an annulus around a pivot. A query visits the annuli around each
 pivot from its own distance outwards and stops where no vector can be near enough to beat its best so far.
+
+Neighbouring annuli form a ring and queries form packs. A task compares one ring with some packs that may find
+answers in it, so its memory is bounded whatever the number of vectors, queries or equal vectors.
 """
 
 from __future__ import annotations
@@ -24,8 +27,9 @@ PIVOTS = 64
 PROBES = 2048
 BLOCK_VECTORS = 1024
 PACK_QUERIES = 128
-# Blocks of one pivot that meet the queries in one task.
-BLOCKS_PER_TASK = 64
+# Annuli and packs that meet in one task.
+ANNULI_PER_RING = 64
+PACKS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -82,7 +86,7 @@ def make_space(vectors: DataFrame) -> tuple[Space, np.ndarray, np.ndarray]:
 
 
 def build_index(vectors: DataFrame, space: Space) -> DataFrame:
-    """One row per annulus: ``pivot``, its distances ``low`` to ``high``, and its vectors' ids and values."""
+    """One row per annulus: ``pivot``, ``ring``, its distances ``low`` to ``high``, and its vectors' ids and values."""
     def key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = space.matrix(batch["vector"])
@@ -102,7 +106,9 @@ def build_index(vectors: DataFrame, space: Space) -> DataFrame:
 
     keyed = vectors.mapInPandas(key, "vec_id long, vector array<long>, pivot int, distance double")
     ordered = keyed.repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id")
-    return stored(ordered.mapInPandas(cut, "pivot int, low double, high double, ids binary, vectors binary"), "annuli")
+    annuli = ordered.mapInPandas(cut, "pivot int, low double, high double, ids binary, vectors binary")
+    # Annuli are numbered in order within each partition, so neighbours share a ring.
+    return stored(annuli.withColumn("ring", F.expr(f"monotonically_increasing_id() div {ANNULI_PER_RING}")), "annuli")
 
 
 NOTHING = -2 ** 62  # below any score
@@ -138,7 +144,7 @@ class Pack:
     """The best vectors found so far for a pack of queries."""
 
     def __init__(self, row, space: Space, kind: type, k: int):
-        self.name, self.space, self.k = row.pack, space, k
+        self.space, self.k = space, k
         self.ids = np.frombuffer(row.query_ids, dtype=np.int64)
         self.queries = np.frombuffer(row.queries, dtype=kind).reshape(len(self.ids), space.width)
         self.least = np.frombuffer(row.least, dtype=np.int64).copy()
@@ -150,6 +156,8 @@ class Pack:
         """Compare an annulus with the queries whose possible answers it can hold."""
         radius, at = self.space.radius(self.queries, self.least), self.distances[:, pivot]
         near = np.flatnonzero((at - radius <= high) & (low <= at + radius))
+        if not len(near):
+            return
         scores = (self.queries[near] @ vectors.T).astype(np.int64)
         scores[self.ids[near][:, None] == ids] = NOTHING
         worth = np.flatnonzero((scores >= np.maximum(self.least[near], NOTHING + 1)[:, None]).any(axis=0))
@@ -179,29 +187,30 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 5, vec_id: s
     space, probe_ids, probes = make_space(vectors)
     kind = float if space.reach < 2 ** 53 else np.int64
     annuli = build_index(vectors, space)
-    salts = 1 + annuli.count() // (PIVOTS * BLOCKS_PER_TASK)
-    packs = pack_queries(vectors.where(is_query), space, probe_ids, probes, k)
-    pairs = (packs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-             .join(annuli.withColumn("salt", F.pmod(F.xxhash64("low", "high", "ids"), F.lit(salts)).cast("int")), ["pivot", "salt"])
-             .where((F.col("near") <= F.col("high")) & (F.col("low") <= F.col("far")))
-             .withColumn("gap", F.greatest(F.col("low") - F.col("at"), F.col("at") - F.col("high"), F.lit(0.0)))
-             .sortWithinPartitions("pack", "gap"))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pack = None
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                if pack is None or row.pack != pack.name:
-                    if pack is not None:
-                        yield pack.result()
-                    pack = Pack(row, space, kind, k)
-                ids = np.frombuffer(row.ids, dtype=np.int64)
-                pack.visit(row.pivot, row.low, row.high, ids,
-                           np.frombuffer(row.vectors, dtype=kind).reshape(len(ids), space.width))
-        if pack is not None:
-            yield pack.result()
-
-    found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
+    packs = stored(pack_queries(vectors.where(is_query), space, probe_ids, probes, k), "packs")
+    parts = 1 + packs.where("pivot = 0").count() // PACKS_PER_TASK
+    rings = annuli.groupBy("pivot", "ring").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    visits = (packs.withColumn("part", F.pmod(F.xxhash64("pack"), F.lit(parts))).join(rings, "pivot")
+              .where((F.col("near") <= F.col("high")) & (F.col("low") <= F.col("far"))).drop("low", "high"))
+    task = ["pivot", "ring", "part"]
+    wanted = visits.select(*[F.col(c).alias(f"in_{c}") for c in task]).distinct()
+    visited = wanted.join(annuli.withColumnsRenamed({"pivot": "in_pivot", "ring": "in_ring"}), ["in_pivot", "in_ring"])
+
+    def search(packs: pd.DataFrame, annuli: pd.DataFrame) -> pd.DataFrame:
+        low, high = annuli["low"].to_numpy(), annuli["high"].to_numpy()
+        ids = [np.frombuffer(i, dtype=np.int64) for i in annuli["ids"]]
+        blocks = [np.frombuffer(v, dtype=kind).reshape(len(i), space.width) for i, v in zip(ids, annuli["vectors"])]
+        found = []
+        for row in packs.itertuples(index=False):
+            pack = Pack(row, space, kind, k)
+            outwards = np.argsort(np.maximum(np.maximum(low - row.at, row.at - high), 0.0), kind="stable")
+            for i in outwards:
+                pack.visit(row.pivot, low[i], high[i], ids[i], blocks[i])
+            found.append(pack.result())
+        return pd.concat(found)
+
+    found = visits.groupBy(*task).cogroup(visited.groupBy(*wanted.columns)).applyInPandas(
+        search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
