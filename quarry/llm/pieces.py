@@ -14,8 +14,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,8 @@ SPACE = "▁"  # how a piece writes a space
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Words above this length are merged one by one, with a queue.
 LONG_WORD = 256
-REMEMBERED_WORDS = 300_000
+# Words whose ids a task remembers; beyond that it starts afresh. About 200 bytes each.
+REMEMBERED_WORDS = 500_000
 TEXTS_AT_ONCE = 2000
 FACTOR = 0x9E3779B97F4A7C15
 NEVER = -np.inf
@@ -60,7 +62,7 @@ class PieceTable:
             self.written[i] = b""
         for value, i in enumerate(byte_ids):
             self.written[i] = bytes([value])
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def sums(self, letters: np.ndarray) -> np.ndarray:
         """Running hashes of words given as rows of character codes."""
@@ -73,17 +75,17 @@ class PieceTable:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.scores[at], NEVER), at
 
-    def merge(self, sums: np.ndarray) -> list[np.ndarray]:
+    def merge(self, sums: np.ndarray) -> list[list[int]]:
         """Boundaries of the pieces of equally long words, merging the best pair of each in every round."""
         n, length = len(sums), sums.shape[1] - 1
-        done: list[np.ndarray] = [None] * n
+        done: list[list[int]] = [[]] * n
         row, edges = np.arange(n), np.tile(np.arange(length + 1), (n, 1))
         pairs = self.look_up(sums, edges[:, :-2], edges[:, 2:])[0] if length > 1 else np.zeros((n, 0))
         while len(row):
             best = pairs.argmax(axis=1) if pairs.shape[1] else np.zeros(len(row), dtype=int)
             more = pairs[np.arange(len(row)), best] > NEVER if pairs.shape[1] else np.zeros(len(row), dtype=bool)
             for i in np.flatnonzero(~more):
-                done[row[i]] = edges[i]
+                done[row[i]] = edges[i].tolist()
             row, edges, pairs, best = row[more], edges[more], pairs[more], best[more]
             if not len(row):
                 break
@@ -99,7 +101,7 @@ class PieceTable:
                     pairs[ok, at[ok]] = self.look_up(sums[row[ok]], edges[ok, at[ok]][:, None], edges[ok, at[ok] + 2][:, None])[0][:, 0]
         return done
 
-    def likeliest(self, sums: np.ndarray) -> list[np.ndarray]:
+    def likeliest(self, sums: np.ndarray) -> list[list[int]]:
         """Boundaries of the pieces with the highest total score, for equally long words."""
         n, length = len(sums), sums.shape[1] - 1
         total = np.full((n, length + 1), NEVER)
@@ -114,11 +116,11 @@ class PieceTable:
             best = candidates.argmax(axis=1)
             total[:, end], back[:, end] = candidates[np.arange(n), best], begins[best]
         found = []
-        for steps in back:
+        for steps in back.tolist():
             edges = [length]
             while edges[-1]:
                 edges.append(steps[edges[-1]])
-            found.append(np.array(edges[::-1]))
+            found.append(edges[::-1])
         return found
 
     def merge_long(self, word: str) -> list[int]:
@@ -142,17 +144,19 @@ class PieceTable:
                 offer(a)
         return [*(a for a in range(len(word)) if alive[a]), len(word)]
 
-    def ids_of(self, word: str, edges) -> np.ndarray:
-        """The ids between boundaries; characters that are no piece are written in bytes."""
-        ids: list[int] = []
-        for a, b in zip(edges, edges[1:]):
-            hit = self.by_text.get(word[a:b])
-            ids.extend([hit[1]] if hit else self.byte_ids[list(word[a:b].encode())])
-        return np.array(ids, dtype=np.int32)
+    def ids_of(self, word: str, edges: list[int]) -> bytes:
+        """The ids between boundaries, four bytes each; characters that are no piece are written in bytes."""
+        ids = array("i")
+        for a, b in pairwise(edges):
+            if hit := self.by_text.get(word[a:b]):
+                ids.append(hit[1])
+            else:
+                ids.extend(self.byte_ids[list(word[a:b].encode())].tolist())
+        return ids.tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Segment the words not remembered yet, equally long ones together."""
-        new = words - self.known.keys()
+        new = {word for word in words if word not in self.known}
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
             new = words
@@ -181,8 +185,7 @@ class PieceTable:
         """The piece ids of each text."""
         words = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         self.learn(set(chain.from_iterable(words)))
-        none = np.zeros(0, dtype=np.int32)
-        return [np.concatenate([none, *map(self.known.__getitem__, own)]) for own in words]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), dtype=np.int32) for own in words]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some piece ids, without the space that encoding puts first."""
