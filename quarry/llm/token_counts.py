@@ -51,7 +51,7 @@ class WordTokenizer:
 
     def learn(self, words: set[str]) -> None:
         """Encode the words not remembered yet, many to a line, and hand each its tokens."""
-        new = list(words - self.starts.keys())
+        new = [word for word in words if word not in self.starts]
         if len(self.starts) + len(new) > REMEMBERED_WORDS:
             self.starts.clear()
             new = list(words)
