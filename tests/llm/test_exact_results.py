@@ -217,6 +217,20 @@ def test_shards_are_even_and_numbered(spark, monkeypatch):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and len(slots) == 4
 
 
+def test_equal_texts_that_fit_a_shard_stay_together(spark, monkeypatch):
+    rng = random.Random(11)
+    copies = {prose(rng, 150): 20, prose(rng, 60): 60, prose(rng, 2000): 2, "short": 70, "": 40}
+    texts = [prose(rng, rng.randint(1, 200)) for _ in range(1200)] + [t for t, n in copies.items() for _ in range(n)]
+    monkeypatch.setattr(sharding, "ROWS_PER_CELL", 500)
+    size, count, shards = Counter(), Counter(), defaultdict(set)
+    for r in sharding.shard_documents(documents(spark, texts), shards=8).collect():
+        size[r["shard"]] += r["size"]
+        count[r["shard"]] += 1
+        shards[texts[r["doc_id"]]].add(r["shard"])
+    assert all(len(shards[t]) == 1 for t in copies)
+    assert max(size.values()) < 1.15 * min(size.values()) and max(count.values()) < 1.15 * min(count.values())
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     scored = line_quality.document_quality(spark, root).join(read(spark, root, "labels"), "doc_id").where("held_out").collect()
