@@ -128,6 +128,7 @@ DIGIT_COUNT = 9
 # "name (at) host [dot] org" and "name at host dot org"; bare words also need one of these last labels.
 LAST_LABELS = ("com", "org", "net", "edu", "gov", "info", "io")
 BRACKETED = re.compile(r"(?i)\x20?[(\[{<]\x20?(at|dot)\x20?[)\]}>]\x20?")
+BRACKET = re.compile(r"[(\[{<]\x20?(?:at|dot)\x20?[)\]}>]")
 WORDED = re.compile(rf"(?i)(?<=[A-Za-z0-9])\x20at\x20(?=(?:[A-Za-z0-9-]+\x20dot\x20)+(?:{'|'.join(LAST_LABELS)})(?![^\W_]))")
 WORDED_DOT = re.compile(r"(?i)(?<=[A-Za-z0-9])\x20dot\x20(?=[A-Za-z0-9-])")
 
@@ -145,23 +146,22 @@ def spelled_digits(m: re.Match) -> str:
 
 
 def dotted_address(r: Rewritten) -> Rewritten:
-    """At/dot wordings as their characters. " dot " is rewritten only in texts that hold a worded address."""
-    r = r.rewrite(BRACKETED, lambda m: "@" if m.group(1).lower() == "at" else ".")
-    found = WORDED.search(r.text)
-    return r.rewrite(WORDED, lambda m: "@").rewrite(WORDED_DOT, lambda m: ".") if found else r
+    """At/dot wordings as their characters. " dot " is rewritten only in texts that then hold an "@"."""
+    r = r.rewrite(BRACKETED, lambda m: "@" if m.group(1).lower() == "at" else ".").rewrite(WORDED, lambda m: "@")
+    return r.rewrite(WORDED_DOT, lambda m: ".") if "@" in r.text else r
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Personal data that only the rewritten text shows, as spans of ``text``; none overlaps ``plain``."""
-    lower = text.lower()
-    worded = "dot" in lower and "at" in lower
+    r = Rewritten.of(text) if (odd := not text.isascii() and DISGUISED_CHARACTER.search(text)) else None
+    if odd:
+        r = r.rewrite(DISGUISED_CHARACTER, plain_character)
+    lower = (r.text if odd else text).lower()
+    worded = " dot " in lower or BRACKET.search(lower)
     spelled = sum(map(lower.count, DIGIT_WORDS)) >= DIGIT_COUNT
-    odd = not text.isascii() and DISGUISED_CHARACTER.search(text)
     if not (worded or spelled or odd):
         return []
-    r = Rewritten.of(text)
-    if odd:
-        r = r.rewrite(DISGUISED_CHARACTER, plain_character)
+    r = r or Rewritten.of(text)
     if spelled:
         r = r.rewrite(SPELLED, spelled_digits)
     if worded:

@@ -109,6 +109,9 @@ PERSONAL = [
     ("call +44 (20) 7946-0018 now, +12", [("phone", "+44 (20) 7946-0018")]),
     ("jo (at) example [dot] org", [("email", "jo (at) example [dot] org")]),
     ("ask jo at example dot org today", [("email", "jo at example dot org")]),
+    ("jo [at] example.org", [("email", "jo [at] example.org")]),
+    ("jo (at) mail dot example dot org, jo@example dot org",
+     [("email", "jo (at) mail dot example dot org"), ("email", "jo@example dot org")]),
     ("mail jо@exаmple.org", [("email", "jо@exаmple.org")]),
     ("card four one one one one one one one one one one one one one one one", [("card", "four one one one one one one one one one one one one one one one")]),
     ("look at the dot on the one two three line", []),
