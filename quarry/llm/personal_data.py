@@ -125,11 +125,30 @@ SPELLED = re.compile(rf"(?i)(?<![^\W_])(?:{'|'.join(DIGIT_WORDS)})(?:[\x20-]?(?:
 DIGIT_WORD = re.compile(rf"(?i)({'|'.join(DIGIT_WORDS)})[\x20-]?")
 DIGIT_COUNT = 9
 
-# "name (at) host [dot] org" and "name at host dot org"; bare words also need one of these last labels.
-LAST_LABELS = ("com", "org", "net", "edu", "gov", "info", "io")
+# "name (at) host [dot] org" and "name at host dot org"; bare words also need one of these last labels: the
+# country codes and the common generic ones.
+LAST_LABELS = """
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bv bw by bz
+    ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr
+    ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it
+    je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo
+    mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py
+    qa re ro rs ru rw sa sb sc sd se sg sh si sj sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn
+    to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw
+    com org net edu gov mil int info biz name pro mobi asia cat coop aero museum jobs travel tel post arpa
+    app dev xyz online site website web shop store tech cloud blog club live life news email agency digital solutions
+    services company group world today space top icu page link media studio design art global network systems
+    """.split()
+# Last labels that are also common English words, and words that no host starts with: "look at the dot in it".
+WORD_LABELS = """am as at be by do in is it me my no so to us
+    int name pro cat jobs travel post online site web shop store live life news email company group world today
+    space top page link media studio design art global network systems services solutions club digital""".split()
+NOT_HOSTS = "a an the this that each every any some no one another which what my your his her its our their".split()
 BRACKETED = re.compile(r"(?i)\x20?[(\[{<]\x20?(at|dot)\x20?[)\]}>]\x20?")
 BRACKET = re.compile(r"[(\[{<]\x20?(?:at|dot)\x20?[)\]}>]")
-WORDED = re.compile(rf"(?i)(?<=[A-Za-z0-9])\x20at\x20(?=(?:[A-Za-z0-9-]+\x20dot\x20)+(?:{'|'.join(LAST_LABELS)})(?![^\W_]))")
+WORDED = re.compile(
+    rf"(?i)(?<=[A-Za-z0-9])\x20at\x20(?!(?:{'|'.join(NOT_HOSTS)})\x20dot\x20(?:{'|'.join(WORD_LABELS)})(?![^\W_]))"
+    rf"(?=(?:[A-Za-z0-9-]+(?:\x20dot\x20|\.))*[A-Za-z0-9-]+\x20dot\x20(?:{'|'.join(LAST_LABELS)})(?![^\W_]))")
 WORDED_DOT = re.compile(r"(?i)(?<=[A-Za-z0-9])\x20dot\x20(?=[A-Za-z0-9-])")
 
 

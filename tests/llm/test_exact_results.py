@@ -112,6 +112,9 @@ PERSONAL = [
     ("jo [at] example.org", [("email", "jo [at] example.org")]),
     ("jo (at) mail dot example dot org, jo@example dot org",
      [("email", "jo (at) mail dot example dot org"), ("email", "jo@example dot org")]),
+    ("anna at firma dot de, jo at mail dot example dot co dot uk",
+     [("email", "anna at firma dot de"), ("email", "jo at mail dot example dot co dot uk")]),
+    ("look at the dot in the middle, at noon dot and dash", []),
     ("mail jо@exаmple.org", [("email", "jо@exаmple.org")]),
     ("card four one one one one one one one one one one one one one one one", [("card", "four one one one one one one one one one one one one one one one")]),
     ("look at the dot on the one two three line", []),
