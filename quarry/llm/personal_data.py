@@ -121,9 +121,13 @@ INVISIBLE = "­​‌‍⁠﻿"
 DISGUISED_CHARACTER = re.compile(f"[{''.join(LOOKALIKES)}{INVISIBLE}٠-٩۰-۹！-～]")
 
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-SPELLED = re.compile(rf"(?i)(?<![^\W_])(?:{'|'.join(DIGIT_WORDS)})(?:[\x20-]?(?:{'|'.join(DIGIT_WORDS)}))+(?![^\W_])")
-DIGIT_WORD = re.compile(rf"(?i)({'|'.join(DIGIT_WORDS)})[\x20-]?")
-DIGIT_COUNT = 9
+ANY_DIGIT = "|".join(DIGIT_WORDS)
+SPELLED = re.compile(rf"(?i)(?<![^\W_])(?:{ANY_DIGIT})(?:[\x20-]?(?:{ANY_DIGIT}))*(?![^\W_])")
+DIGIT_WORD = re.compile(rf"(?i)({ANY_DIGIT})[\x20-]?")
+# A spelled digit beside another digit, as in every number with spelled digits; for lower-case texts.
+NUMBER = re.compile(rf"(?:{ANY_DIGIT})[\x20().-]*(?:dot[\x20)]*)?(?:[0-9]|{ANY_DIGIT})|[0-9][\x20().-]*(?:dot[\x20)]*)?(?:{ANY_DIGIT})")
+# Runs of so many spelled digits are hardly prose.
+LONG_RUN = 9
 
 # "name (at) host [dot] org" and "name at host dot org"; bare words also need one of these last labels: the
 # country codes and the common generic ones.
@@ -150,6 +154,7 @@ WORDED = re.compile(
     rf"(?i)(?<=[A-Za-z0-9])\x20at\x20(?!(?:{'|'.join(NOT_HOSTS)})\x20dot\x20(?:{'|'.join(WORD_LABELS)})(?![^\W_]))"
     rf"(?=(?:[A-Za-z0-9-]+(?:\x20dot\x20|\.))*[A-Za-z0-9-]+\x20dot\x20(?:{'|'.join(LAST_LABELS)})(?![^\W_]))")
 WORDED_DOT = re.compile(r"(?i)(?<=[A-Za-z0-9])\x20dot\x20(?=[A-Za-z0-9-])")
+NUMBER_DOT = re.compile(r"(?i)(?<=[0-9])\x20dot\x20(?=[0-9])")
 
 
 def plain_character(m: re.Match) -> str:
@@ -158,41 +163,45 @@ def plain_character(m: re.Match) -> str:
     return "" if c in INVISIBLE else LOOKALIKES.get(c) or unicodedata.normalize("NFKC", c)
 
 
-def spelled_digits(m: re.Match) -> str:
-    """A run of spelled digits as digits; short runs are ordinary prose and stay."""
+def spelled_digits(m: re.Match, least: int) -> str:
+    """A run of spelled digits as digits, if it has ``least`` of them."""
     digits = [str(DIGIT_WORDS.index(w.lower())) for w in DIGIT_WORD.findall(m.group())]
-    return "".join(digits) if len(digits) >= DIGIT_COUNT else m.group()
+    return "".join(digits) if len(digits) >= least else m.group()
 
 
 def dotted_address(r: Rewritten) -> Rewritten:
-    """At/dot wordings as their characters. " dot " is rewritten only in texts that then hold an "@"."""
+    """At/dot wordings as their characters. " dot " is rewritten between digits and in texts that then hold an "@"."""
     r = r.rewrite(BRACKETED, lambda m: "@" if m.group(1).lower() == "at" else ".").rewrite(WORDED, lambda m: "@")
-    return r.rewrite(WORDED_DOT, lambda m: ".") if "@" in r.text else r
+    return r.rewrite(WORDED_DOT if "@" in r.text else NUMBER_DOT, lambda m: ".")
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Personal data that only the rewritten text shows, as spans of ``text``; none overlaps ``plain``."""
+    """Personal data that only the rewritten text shows, as spans of ``text``; none overlaps ``plain``.
+
+    Every spelled digit is rewritten first. As one that is prose can spoil the number beside it ("one" before
+    a card number), the text is searched again with only long runs rewritten.
+    """
     r = Rewritten.of(text) if (odd := not text.isascii() and DISGUISED_CHARACTER.search(text)) else None
     if odd:
         r = r.rewrite(DISGUISED_CHARACTER, plain_character)
     lower = (r.text if odd else text).lower()
     worded = " dot " in lower or BRACKET.search(lower)
-    spelled = sum(map(lower.count, DIGIT_WORDS)) >= DIGIT_COUNT
+    spelled = any(w in lower for w in DIGIT_WORDS) and NUMBER.search(lower)
     if not (worded or spelled or odd):
         return []
     r = r or Rewritten.of(text)
-    if spelled:
-        r = r.rewrite(SPELLED, spelled_digits)
-    if worded:
-        r = dotted_address(r)
-    if r.text == text:
-        return []
-    taken = sorted((a, b) for _, a, b in plain)
-    found = []
-    for kind, a, b in plain_spans(r.text):
-        start, end = r.starts[a], r.ends[b - 1]
-        if text[start:end] != r.text[a:b] and not any(x < end and start < y for x, y in taken):
-            found.append((kind, start, end))
+    taken, found = [(a, b) for _, a, b in plain], []
+    for least in (1, LONG_RUN) if spelled else (None,):
+        new = r.rewrite(SPELLED, lambda m: spelled_digits(m, least)) if spelled else r
+        if worded:
+            new = dotted_address(new)
+        if new.text == text:
+            continue
+        for kind, a, b in plain_spans(new.text):
+            start, end = new.starts[a], new.ends[b - 1]
+            if text[start:end] != new.text[a:b] and not any(x < end and start < y for x, y in taken):
+                found.append((kind, start, end))
+        taken += [(a, b) for _, a, b in found]
     return found
 
 

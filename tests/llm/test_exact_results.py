@@ -115,6 +115,10 @@ PERSONAL = [
     ("anna at firma dot de, jo at mail dot example dot co dot uk",
      [("email", "anna at firma dot de"), ("email", "jo at mail dot example dot co dot uk")]),
     ("look at the dot in the middle, at noon dot and dash", []),
+    ("ring +44 two zero seven nine four six zero now", [("phone", "+44 two zero seven nine four six zero")]),
+    ("host one nine two.one six eight.zero.seven", [("ip", "one nine two.one six eight.zero.seven")]),
+    ("host 10 dot two dot 0 dot seven", [("ip", "10 dot two dot 0 dot seven")]),
+    ("one ４１１１ １１１１ １１１１ １１１１", [("card", "４１１１ １１１１ １１１１ １１１１")]),
     ("mail jо@exаmple.org", [("email", "jо@exаmple.org")]),
     ("card four one one one one one one one one one one one one one one one", [("card", "four one one one one one one one one one one one one one one one")]),
     ("look at the dot on the one two three line", []),
