@@ -39,8 +39,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take from each source by weight: some documents in part, some several times, some not at all."""
-    return with_length(mixing.mix_documents(docs))
+    """Take whole documents from each source by weight: some once, some several times, some not at all."""
+    return mixing.mix_documents(docs, whole=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

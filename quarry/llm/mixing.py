@@ -126,6 +126,14 @@ def taken_ranges(placed: DataFrame, targets: DataFrame, seed: int, block: int) -
         .where("end > begin")
 
 
+def taken_whole(placed: DataFrame, targets: DataFrame, seed: int, block: int) -> DataFrame:
+    """The passes that take a row's first word: ``source_no, bucket, row_no, pass``."""
+    at = F.col("start") - F.col("block") * block
+    return placed.where("size > 0").withColumn("block", F.expr(f"start div {block}")) \
+        .join(draw_slots(targets, seed, block), ["source_no", "block"]).where(at < F.col("take")) \
+        .select("source_no", "bucket", "row_no", "pass")
+
+
 def read_rows(docs: DataFrame) -> DataFrame:
     """The id, source and size in words of each row, and what identifies it: its id and a hash of its text."""
     return docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
@@ -153,29 +161,37 @@ def mix_sizes(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS, seed: int = 0,
-                  block: int = BLOCK_WORDS) -> DataFrame:
-    """The mix as documents, with the columns of ``docs``: a row for each pass that takes some of a text.
+                  block: int = BLOCK_WORDS, whole: bool = False) -> DataFrame:
+    """The mix as documents, with the columns of ``docs``: a row for each unbroken range of words that a pass takes.
 
-    Where a pass takes only part of a text, ``text`` has the words taken, with the white space after them.
-    Texts without words are never taken. Other cases are as in :func:`mix_sizes`.
+    A range that is not the whole text has the white space after its words. With ``whole``, texts are never
+    cut: a pass takes all of a text if it takes its first word. A source then misses its target by as much as
+    its texts reach over the edges of blocks. Texts without words are never taken. Other cases are as in
+    :func:`mix_sizes`.
     """
     placed, targets = place_in_streams(stored(read_rows(docs), "mix-rows"), weights, repeats)
     placed = stored(placed, "mix-streams")
     key = ["source_no", "bucket", "row_no"]
-    ranges = taken_ranges(placed, targets, seed, block).groupBy(*key, "pass").agg(
-        F.sum(F.col("end") - F.col("begin")).alias("taken"),
-        F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("ranges"))
+    if whole:
+        ranges = taken_whole(placed, targets, seed, block).withColumn(
+            "range", F.lit(None).cast("struct<begin: long, end: long>"))
+    else:
+        # The ranges of a pass do not overlap, so an unbroken one begins where no other ends.
+        ranges = taken_ranges(placed, targets, seed, block).groupBy(*key, "pass").agg(
+            F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")).select(
+            *key, F.explode(F.arrays_zip(F.sort_array(F.array_except("begins", "ends")).alias("begin"),
+                                         F.sort_array(F.array_except("ends", "begins")).alias("end"))).alias("range"))
     mixed = ranges.join(placed.select(*key, "size", "row_key"), key).select(
         F.struct(F.col("row_key.doc_id").alias("mixed_id"), F.col("row_key.text_hash").alias("mixed_hash"),
-                 "taken", "size", "ranges").alias("mixed"))
+                 "size", "range").alias("mixed"))
     texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")) \
         .withColumn("id", F.col("doc.doc_id")).withColumn("text_hash", F.xxhash64("doc.text")) \
         .dropDuplicates(["id", "text_hash"])
     both = texts.join(mixed, F.col("id").eqNullSafe(F.col("mixed.mixed_id")) & (F.col("text_hash") == F.col("mixed.mixed_hash")))
     words = F.regexp_extract_all("doc.text", F.lit(WORD_PATTERN + r"[\x20\x09-\x0D]*"), F.lit(0))
-    part = F.array_join(F.flatten(F.transform("mixed.ranges", lambda r: F.slice(
-        words, (r["begin"] + 1).cast("int"), (r["end"] - r["begin"]).cast("int")))), "")
-    text = F.when(F.col("mixed.taken") == F.col("mixed.size"), F.col("doc.text")).otherwise(part)
+    begin, end = F.col("mixed.range.begin"), F.col("mixed.range.end")
+    part = F.array_join(F.slice(words, (begin + 1).cast("int"), (end - begin).cast("int")), "")
+    text = F.when(end - begin < F.col("mixed.size"), part).otherwise(F.col("doc.text"))
     return both.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 

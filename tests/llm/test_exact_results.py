@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import (line_quality, mixing, near_duplicates, personal_data, quality_rules, repeated_passages, sharding,
                         token_counts, vector_search)
 from quarry.llm.components import connected_groups
@@ -208,6 +209,22 @@ def test_mix_meets_targets_and_limits(spark):
     assert mixed == Counter({r["doc_id"]: r["taken"] for r in got if r["taken"]})
 
 
+def test_mix_takes_whole_documents_or_unbroken_ranges(spark):
+    rng = random.Random(12)
+    rows = [(i, " ".join(f"w{i}_{k}" for k in range(rng.randint(1, 150))), rng.choice("aab")) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert all(r["text"].strip() in rows[r["doc_id"]][1] for r in mixing.mix_documents(docs, block=16).collect())
+    times, taken, target = Counter(), Counter(), {}
+    for r in mixing.mix_documents(docs, block=16, whole=True).collect():
+        assert r["text"] == rows[r["doc_id"]][1]
+        times[r["doc_id"]] += 1
+        taken[r["source"]] += len(r["text"].split())
+    for r in mixing.mix_sizes(docs, block=16).collect():
+        target[rows[r["doc_id"]][2]] = r["target"]
+    assert max(times.values()) <= 3 and all(abs(taken[s] - target[s]) < 0.2 * target[s] for s in target)
+    assert set(corpus_pipeline.mix_sources(spark, docs, "").toPandas()["text"]) <= {text for _, text, _ in rows}
+
+
 def test_block_order_is_a_permutation(spark):
     for n in (1, 2, 7, 100):
         order = spark.range(n).select(mixing.shuffled_index(F.col("id"), F.lit(n), F.lit(3)).alias("i")).collect()
