@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import stored
-from quarry.llm.texts import map_texts
+from quarry.operators.joins import bounded_broadcast
 from quarry.plans import read
 
 # A term is a run of ASCII letters and digits and of all characters beyond ASCII; only A to Z lose their case.
@@ -53,23 +53,35 @@ def count_terms(text: str | None) -> tuple[int, list[bytes], list[int]]:
     return len(terms), list(counts), list(counts.values())
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of at most ``most`` documents from rows ``m, doc_id, terms, tfs`` sorted by ``m``."""
+def term_counts(texts: DataFrame, key: str) -> DataFrame:
+    """``key`` (as long), ``n, terms, tfs``: each text's number of terms, its different terms and how often each occurs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):  # the terms take many times the memory of the texts
+                part = batch.slice(start, 256)
+                n, terms, tfs = zip(*map(count_terms, part["text"].to_pylist()))
+                yield pa.RecordBatch.from_arrays([part[key], pa.array(n, pa.int64()), pa.array(terms, pa.list_(pa.string())),
+                                                  pa.array(tfs, pa.list_(pa.int32()))], [key, "n", "terms", "tfs"])
+
+    return texts.select(F.col(key).cast("long").alias(key), "text").mapInArrow(run, f"{key} long, n long, terms array<string>, tfs array<int>")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block for each run of rows ``m, part, doc_id, terms, tfs`` with equal ``m`` and ``part``."""
     for batch in batches:
-        m = batch["m"].to_numpy()
-        borders = np.flatnonzero(np.append(True, m[1:] != m[:-1])) if len(m) else []
+        m, part = batch["m"].to_numpy(), batch["part"].to_numpy()
+        borders = np.flatnonzero(np.append(True, (m[1:] != m[:-1]) | (part[1:] != part[:-1]))) if len(m) else []
         for low, high in zip(borders, [*borders[1:], len(m)]):
-            for start in range(low, high, most):
-                part = batch.slice(start, min(most, high - start))
-                member = np.repeat(np.arange(len(part)), pc.list_value_length(part["terms"]).to_numpy())
-                coded = part["terms"].flatten().dictionary_encode()
-                term, tf = coded.indices.to_numpy(), part["tfs"].flatten().to_numpy()
-                order = np.lexsort((member, -tf, term))
-                row = [int(m[start]), part["doc_id"], coded.dictionary, np.bincount(term, minlength=len(coded.dictionary)), tf[order], member[order]]
-                arrays = [pa.array(row[:1], pa.int64())]
-                for values, kind in zip(row[1:], (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32())):
-                    arrays.append(pa.ListArray.from_arrays([0, len(values)], pa.array(values).cast(kind)))
-                yield pa.RecordBatch.from_arrays(arrays, ["m", "docs", "terms", "holders", "tfs", "members"])
+            docs = batch.slice(low, high - low)
+            member = np.repeat(np.arange(len(docs)), pc.list_value_length(docs["terms"]).to_numpy())
+            coded = docs["terms"].flatten().dictionary_encode()
+            term, tf = coded.indices.to_numpy(), docs["tfs"].flatten().to_numpy()
+            order = np.lexsort((member, -tf, term))
+            lists = [docs["doc_id"], coded.dictionary, np.bincount(term, minlength=len(coded.dictionary)), tf[order], member[order]]
+            arrays = [pa.array([m[low]], pa.int64())]
+            for values, kind in zip(lists, (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32())):
+                arrays.append(pa.ListArray.from_arrays([0, len(values)], pa.array(values).cast(kind)))
+            yield pa.RecordBatch.from_arrays(arrays, ["m", "docs", "terms", "holders", "tfs", "members"])
 
 
 def build_index(docs: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> Index:
@@ -78,22 +90,21 @@ def build_index(docs: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> Inde
     Texts without terms, null and empty ones among them, and rows with a null id are not part of it. Rows that
     repeat an id are documents of their own. Extra columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    counted = stored(map_texts(docs, "n long, terms array<string>, tfs array<int>", lambda: lambda texts: [
-        count_terms(t) for t in texts]).where("n > 0"), "document-terms")
+    counted = stored(term_counts(docs.where("doc_id is not null"), "doc_id").where("n > 0"), "document-terms")
     documents, terms = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(1))).first()
     m = F.expr(f"{100 - LENGTH_PERCENT} + ({LENGTH_PERCENT} * n * {documents}L) div {terms}L")
     sized = counted.select(m.alias("m"), "doc_id", "terms", "tfs")
-    blocks = sized.repartitionByRange("m", "doc_id").sortWithinPartitions("m").mapInArrow(
-        lambda batches: _blocks(batches, block_documents), BLOCK_DDL)
+    parts = sized.groupBy("m").agg(F.ceil(F.count("*") / block_documents).alias("parts"))
+    # Dealt by stratum and not by ranges of m, as ranges would put all long documents into one task.
+    blocks = (sized.join(bounded_broadcast(parts), "m").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+              .select("m", "part", "doc_id", "terms", "tfs").repartition("m", "part").sortWithinPartitions("m", "part")
+              .mapInArrow(_blocks, BLOCK_DDL))
     return Index(stored(blocks, "search-index"), documents)
 
 
 def weighted_terms(index: Index, items: DataFrame) -> DataFrame:
     """``item_id, term, weight``: each item's terms that documents hold, rarer ones weighing more, repeats added up."""
-    found = map_texts(items.select(F.col("item_id").cast("long").alias("item_id"), "text"), "n long, terms array<string>, tfs array<int>",
-                      lambda: lambda texts: [count_terms(t) for t in texts], keep=("item_id",))
-    wanted = stored(found.select("item_id", F.explode(F.arrays_zip("terms", "tfs")).alias("t"))
+    wanted = stored(term_counts(items, "item_id").select("item_id", F.explode(F.arrays_zip("terms", "tfs")).alias("t"))
                     .groupBy("item_id", F.col("t.terms").alias("term")).agg(F.sum("t.tfs").alias("times")), "item-terms")
     held = index.blocks.select(F.explode(F.arrays_zip("terms", "holders")).alias("t")).select(
         F.col("t.terms").alias("term"), F.col("t.holders").alias("holders"))
@@ -151,8 +162,8 @@ class Searcher:
         at, which = spread(self.low[term], self.count[term])
         open_ = wanted[self.item[at]]
         at, which = at[open_], which[open_]
-        for low in range(0, len(at), 4096):  # bounds the memory for terms that many documents and items share
-            some, of = at[low:low + 4096], which[low:low + 4096]
+        for low in range(0, len(at), 256):  # bounds the memory for terms that many documents and items share
+            some, of = at[low:low + 256], which[low:low + 256]
             posting, pair = spread(start[of], count[of])
             np.add.at(scores, (column[self.item[some]][pair], member[posting]), self.weight[some][pair] * worth[posting])
         row, doc = np.nonzero(scores >= self.floor[wanted][:, None])
