@@ -16,11 +16,3 @@ def uniform_int(seed: int, lo: int, hi: int, *identity: Column | str) -> Column:
         raise ValueError("hi must exceed lo")
     cols = [F.col(c) if isinstance(c, str) else c for c in identity]
     return (F.lit(lo) + F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(hi - lo))).cast("int")
-
-
-def uniform_long(seed: int, lo: int, hi: int, *identity: Column | str) -> Column:
-    """As :func:`uniform_int`, for ranges beyond 32 bits."""
-    if hi <= lo:
-        raise ValueError("hi must exceed lo")
-    cols = [F.col(c) if isinstance(c, str) else c for c in identity]
-    return F.lit(lo).cast("long") + F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(hi - lo).cast("long"))

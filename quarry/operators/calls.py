@@ -17,6 +17,8 @@ from quarry.operators.keyed import group_values
 
 BAD = "is_bad"
 _MS_PER_DAY = 86_400_000
+# Epoch milliseconds of the years 1 to 9999, the dates that a table can hold.
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION, value_col: str = "value",
@@ -161,24 +163,28 @@ def caller_home_mismatches(calls: DataFrame, subscribers: DataFrame) -> DataFram
 
 
 def utc_day(epoch_ms: str) -> F.Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
+    """UTC calendar date of epoch milliseconds in any session time zone; null outside the years 1 to 9999."""
     ms = F.col(epoch_ms)
     days = ((ms - F.pmod(ms, F.lit(_MS_PER_DAY))) / F.lit(_MS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    return F.when(ms.between(_FIRST_MS, _LAST_MS), F.date_from_unix_date(days))
 
 
 def daily_calls_per_location(calls: DataFrame) -> DataFrame:
-    """``day, location, calls, total_duration`` for calls with a known time."""
+    """``day, location, calls, total_duration`` for calls with a known time; impossible times have a null day."""
     return (calls.where(F.col("call_time") != 0)
             .groupBy(utc_day("call_time").alias("day"), F.col("impi_from_location").alias("location"))
             .agg(F.count(F.lit(1)).alias("calls"), F.sum("call_duration").cast("bigint").alias("total_duration")))
 
 
 def late_messages(calls_with_position: DataFrame, threshold_ms: int = 3_600_000) -> DataFrame:
-    """Calls that reached the topic more than ``threshold_ms`` after the call time they record."""
+    """Calls that reached the topic more than ``threshold_ms`` after the call time they record.
+
+    A lateness too large for a 64-bit number (from a corrupt time) is given as the largest one.
+    """
     ts_ms = F.floor(F.unix_micros("timestamp") / F.lit(1000)).cast("bigint")
+    lateness = F.coalesce(F.try_subtract(ts_ms, F.col("call_time")), F.when(F.col("call_time") < 0, F.lit(2 ** 63 - 1)))
     return (calls_with_position.where(F.col("call_time") != 0)
-            .select(*POSITION, "impi_from", "call_time", (ts_ms - F.col("call_time")).alias("lateness_ms"))
+            .select(*POSITION, "impi_from", "call_time", lateness.alias("lateness_ms"))
             .where(F.col("lateness_ms") > F.lit(threshold_ms)))
 
 
@@ -231,15 +237,15 @@ def busiest_hours(calls: DataFrame, span_ms: int = 3_600_000) -> DataFrame:
     """
     day = 24 * span_ms
     time = F.col("call_time")
-
-    def day_of(moment: Column) -> Column:
-        return moment - F.pmod(moment, F.lit(day))
-
     at = (calls.select(*CALL_COLUMNS).where(F.col("impi_from").isNotNull() & (time != 0)).distinct()
           .groupBy("impi_from", "call_time").agg(F.count(F.lit(1)).alias("n")))
-    days = F.array_distinct(F.array(day_of(time), day_of(time - (span_ms - 1))))
-    span = Window.partitionBy("impi_from", "day").orderBy("call_time").rangeBetween(0, span_ms - 1)
-    counted = at.withColumn("day", F.explode(days)).withColumn("calls", F.sum("n").over(span))
-    peak = F.max(F.struct("calls", (-time).alias("before")))
-    return (counted.where(F.col("day") == day_of(time)).groupBy("impi_from").agg(peak.alias("peak"))
-            .select("impi_from", (-F.col("peak.before")).alias("peak_start"), F.col("peak.calls").alias("peak_calls")))
+    # Times are counted from the start of their day, which keeps corrupt ones within 64 bits.
+    since = F.pmod(time, F.lit(day))
+    number = F.expr(f"call_time div {day}L") - F.when(time % day < 0, 1).otherwise(0)
+    days = F.array_compact(F.array(F.struct(number.alias("day"), since.alias("since")),
+                                   F.when(since < span_ms - 1, F.struct((number - 1).alias("day"), (since + day).alias("since")))))
+    span = Window.partitionBy("impi_from", "day").orderBy("since").rangeBetween(0, span_ms - 1)
+    counted = at.select("*", F.inline(days)).withColumn("calls", F.sum("n").over(span))
+    peak = F.min(F.struct((-F.col("calls")).alias("fewer"), "call_time"))
+    return (counted.where(F.col("since") < day).groupBy("impi_from").agg(peak.alias("peak"))
+            .select("impi_from", F.col("peak.call_time").alias("peak_start"), (-F.col("peak.fewer")).alias("peak_calls")))

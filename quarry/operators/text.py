@@ -113,9 +113,27 @@ def keyword_counts(lines: DataFrame, keywords: DataFrame, word_col: str = "word"
     return hits.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def keyword_counts_by_list(lines: DataFrame, keywords: list[str], line_col: str = "line") -> DataFrame:
-    """As :func:`keyword_counts`, with the keywords given as a list and matched by membership."""
-    hits = words(lines, line_col).where(F.col("word").isin(list(dict.fromkeys(keywords))))
+def keyword_counts_by_list(lines: DataFrame, keywords: DataFrame, word_col: str = "word", line_col: str = "line",
+                           max_keywords: int = 1_000_000) -> DataFrame:
+    """As :func:`keyword_counts`, with all keywords in one value that every task looks words up in.
+
+    The value is a hash table: an array of about as many buckets as there are keywords. A word is compared with
+    the few keywords of its own bucket, so a long list takes hardly more time than a short one. Beyond
+    ``max_keywords`` the list would be too large to send to every task, and the keywords are joined instead.
+    """
+    listed = keywords.select(F.col(word_col).alias("word")).where(F.col("word").isNotNull()).distinct()
+    size = listed.limit(max_keywords + 1).count()
+    if size > max_keywords:
+        return keyword_counts(lines, keywords, word_col, line_col)
+
+    def bucket(word: str) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(max(size, 1)))
+
+    filled = listed.groupBy(bucket("word").alias("id")).agg(F.collect_list("word").alias("held"))
+    buckets = listed.sparkSession.range(max(size, 1)).join(filled, "id", "left").agg(
+        F.array_sort(F.collect_list(F.struct("id", F.coalesce("held", F.array().cast("array<string>")).alias("held")))).alias("all"))
+    table = buckets.select(F.transform("all", lambda b: b["held"])).scalar()
+    hits = words(lines, line_col).where(F.array_contains(F.get(table, bucket("word").cast("int")), F.col("word")))
     return hits.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 

@@ -112,10 +112,8 @@ def keyword_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_counts_by_list(spark: SparkSession, root: str) -> DataFrame:
-    """As :func:`keyword_counts`, matching each token against the list of all keywords."""
-    keywords = read(spark, root, "watch_words").agg(F.collect_set("word")).scalar()
-    hits = text.words(_lines(spark, root).select("line")).where(F.array_contains(keywords, F.col("word")))
-    return hits.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    """As :func:`keyword_counts`, looking each token up in a hash table of all keywords."""
+    return text.keyword_counts_by_list(_lines(spark, root).select("line"), read(spark, root, "watch_words"))
 
 
 def top_words_with_empty_count(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line (column ``value``), line breaks removed."""
-    return spark.read.text(path)
-
-
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``path, line``: every line of the text files under ``path`` with the file it comes from.
 

@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.calls import POSITION
 from quarry.operators.calls import decode_messages, good_calls, rejected_messages
+from quarry.sinks.versions import publish_version
 
 # The stateful function runs in Python workers; ship this module by value so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,9 +69,11 @@ def _count_once(calls: DataFrame) -> DataFrame:
     return deltas.groupBy("location").agg(F.sum("calls").alias("calls"))
 
 
-def running_calls_per_location(messages: DataFrame, results: str, checkpoint: str, quarantine: str,
+def running_calls_per_location(messages: DataFrame, results: str, versions: str, checkpoint: str, quarantine: str,
                                interval_s: int = 20, available_now: bool = False, spread: bool = False) -> RunningCounts:
-    """Start the count; after every micro-batch ``results`` holds the full ``location, calls`` table.
+    """Start the count; after every micro-batch the view ``results`` shows the full ``location, calls`` table.
+
+    The tables are stored in the folder ``versions``, and the view changes from one to the next in one step.
 
     ``spread`` deals the messages over the cluster's task slots before decoding, for sources that
     arrive in very few partitions (a landed file is one): decoding then runs on every task slot at the
@@ -83,7 +86,7 @@ def running_calls_per_location(messages: DataFrame, results: str, checkpoint: st
     counts = _count_once(good_calls(decoded, keep=POSITION))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(results)
+        publish_version(batch, results, versions)
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else \

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.calls import TOPIC_SCHEMA
+from quarry.functions.calls import CALL_DDL, TOPIC_SCHEMA
 from quarry.operators import calls as ops
 
 TS = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -191,3 +191,16 @@ def test_busiest_hour_crosses_midnight_and_takes_the_earliest_peak(spark):
     df = spark.createDataFrame(rows, "impi_from string, impi_to string, call_time long, call_duration int, "
                                      "impi_from_location string")
     assert sorted(map(tuple, busiest_hours(df).collect())) == [("a", day - 10, 2), ("b", 3 * day, 1)]
+
+
+def test_reports_survive_impossible_times(spark):
+    """Made-up calls with the smallest and largest possible times and one in nanoseconds."""
+    least, most, nanos = -2 ** 63, 2 ** 63 - 1, 1_772_323_200_000_000_000
+    rows = [("a", "b", t, 5, "X") for t in (least, least + 1, most, most - 3_599_999, nanos, 1000)] + [("c", "b", -1, 5, "X"), ("c", "b", 3_599_998, 5, "X")]
+    calls = spark.createDataFrame(rows, CALL_DDL)
+    daily = {r.day: r.calls for r in ops.daily_calls_per_location(calls).collect()}
+    assert daily == {None: 5, dt.date(1970, 1, 1): 2, dt.date(1969, 12, 31): 1}
+    assert sorted(map(tuple, ops.busiest_hours(calls).collect())) == [("a", least, 2), ("c", -1, 2)]
+    placed = calls.selectExpr("'t' AS topic", "0 AS partition", "call_time AS offset", "timestamp_millis(5000000) AS timestamp", "*")
+    late = {r.call_time: r.lateness_ms for r in ops.late_messages(placed).collect()}
+    assert late == {least: most, least + 1: most, 1000: 4_999_000, -1: 5_000_001}

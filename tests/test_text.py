@@ -74,8 +74,17 @@ def test_keyword_join_and_list_agree(spark):
     src = lines(spark, "Spark is cool", "spark Spark the ", "Apache")
     kws = spark.createDataFrame([("Spark",), ("the",), ("The",), ("the ",), ("Spark",), ("absent",)], "word string")
     by_join = sorted(map(tuple, text.keyword_counts(src, kws).collect()))
-    by_list = sorted(map(tuple, text.keyword_counts_by_list(src, [r.word for r in kws.collect()]).collect()))
-    assert by_join == by_list == [("Spark", 2), ("the", 1)]
+    by_list = sorted(map(tuple, text.keyword_counts_by_list(src, kws).collect()))
+    joined_beyond_limit = sorted(map(tuple, text.keyword_counts_by_list(src, kws, max_keywords=2).collect()))
+    assert by_join == by_list == joined_beyond_limit == [("Spark", 2), ("the", 1)]
+    assert text.keyword_counts_by_list(src, kws.limit(0)).count() == 0
+
+
+def test_long_keyword_list_finds_every_keyword(spark):
+    kws = spark.range(20_000).selectExpr("concat('k', 3 * id) AS word")
+    src = spark.range(0, 60_000, 1, 8).selectExpr("concat('k', id, ' k', id, ' other') AS line")
+    got = text.keyword_counts_by_list(src, kws)
+    assert got.count() == 20_000 and got.where("cnt <> 2 or int(substr(word, 2)) % 3 <> 0").count() == 0
 
 
 @pytest.mark.parametrize("buckets,expected", [(1, 12), (2, 6), (4, 3)])

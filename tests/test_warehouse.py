@@ -5,6 +5,7 @@ import re
 import os
 import uuid
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,17 @@ def test_string_range_predicates_cover_every_value_once():
     assert preds == ["c < '2'", "c >= '2' AND c < '5'", "c >= '5'", "c IS NULL"]
 
 
+def test_string_ranges_hold_every_value_once_in_the_order_of_a_case_insensitive_database():
+    bounds = ["a", "B", "c"]  # ascending there, though not by code point
+    values = ["", "A", "a5", "a", "b", "B1", "bz", "C", "c0", "z", "'"]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (v VARCHAR COLLATE NOCASE)")
+    con.executemany("INSERT INTO t VALUES (?)", [[v] for v in values + [None]])
+    found = [con.execute(f"SELECT v FROM t WHERE {p}").fetchall() for p in string_range_predicates("v", bounds)]
+    assert sorted((v for rows in found for (v,) in rows), key=str) == sorted([*values, None], key=str)
+    assert [len(rows) for rows in found] == [2, 3, 3, 3, 1]
+
+
 def test_jdbc_partitioned_read_returns_every_row_once(spark):
     # an in-memory Derby database inside this JVM stands in for a database server
     url = f"jdbc:derby:memory:{name()};create=true"
