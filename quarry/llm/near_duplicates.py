@@ -39,6 +39,7 @@ SMALL_BUCKET = 32
 DEPTH = 2
 BRANCHES = 2
 FAMILY_BLOCK = 512
+SKETCHED_AT_ONCE = 8192  # bounds the memory for long texts
 
 MIXED = np.random.default_rng(5).integers(1, 2 ** 63, size=(SKETCH, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -59,7 +60,10 @@ def shingles(text: str) -> np.ndarray:
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
     """The minimum of the shingles' hashes under each of ``SKETCH`` hash functions."""
-    return ((hashes * MIXED) >> np.uint64(33)).min(axis=1)
+    least = np.full(SKETCH, 2 ** 31, dtype=np.uint64)
+    for start in range(0, len(hashes), SKETCHED_AT_ONCE):
+        np.minimum(least, ((hashes[start:start + SKETCHED_AT_ONCE] * MIXED) >> np.uint64(33)).min(axis=1), out=least)
+    return least
 
 
 def describe(text: str | None) -> tuple:
@@ -111,7 +115,8 @@ def candidate_links(texts: DataFrame, runs: int) -> DataFrame:
     placed = texts.select("rep", first.alias("bucket"))
     found = []
     for depth in range(DEPTH + 1):
-        sizes = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("rep").alias("least")).where("n > 1")
+        # Stored, as adaptive execution can split a join on a common bucket but not an aggregation inside it.
+        sizes = stored(placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("rep").alias("least")).where("n > 1"), "bucket-sizes")
         crowded = stored(placed.join(sizes, "bucket"), "buckets")
         small = crowded.where(F.col("n") <= SMALL_BUCKET).join(texts, "rep").groupBy("bucket").agg(
             F.collect_list(F.struct("rep", "sketch")).alias("texts"))
@@ -151,7 +156,8 @@ def compare_small(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def compare_families(members: DataFrame, docs: DataFrame) -> DataFrame:
     """``rep, links, nearest``: weighted similar texts found in each comparison, and a link to their group.
 
-    ``members`` has ``rep, copies, family``. Families above ``FAMILY_BLOCK`` texts are cut into blocks, and
+    ``members`` has ``rep, doc_id, sum, copies, family``: a document with the text and the first checksum of its
+    shingles, as other documents may have the same id. Families above ``FAMILY_BLOCK`` texts are cut into blocks, and
     each pair of blocks is compared by itself; small families share a task.
     """
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).cast("int").alias("blocks"))
@@ -163,14 +169,15 @@ def compare_families(members: DataFrame, docs: DataFrame) -> DataFrame:
              .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks)))
                          .otherwise(F.xxhash64("family", "low", "high"))))
     # The number of members grows with the corpus, so they are never broadcast.
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(dealt.hint("merge"), "rep")
+    texts = docs.select("doc_id", "text").join(dealt.hint("merge"), "doc_id")
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, part in task.groupby(["family", "low", "high"], sort=False):
-            part = part.drop_duplicates("rep").sort_values("rep")
-            sets = [shingles(t) for t in part["text"]]
-            reps = part["rep"].to_numpy()
+            found = [shingles(t or "") for t in part["text"]]
+            own = np.array([s.sum(dtype=np.uint64) for s in found]).view(np.int64) == part["sum"].to_numpy()
+            part = part.assign(at=range(len(part)))[own].drop_duplicates("rep").sort_values("rep")
+            sets, reps = [found[i] for i in part["at"]], part["rep"].to_numpy()
             links, group = links_within(sets, part["copies"].to_numpy(), (part["block"] == part["low"]).to_numpy())
             out.append(pd.DataFrame({"rep": reps, "links": links, "nearest": reps[group]}))
         return pd.concat(out)
@@ -192,18 +199,20 @@ def near_duplicate_groups(docs: DataFrame, recall: float = RECALL) -> DataFrame:
                                  lambda: lambda texts: [describe(t) for t in texts]), "sketches")
     key = ["sum", "product", "n"]
     copies = stored(described.where("n > 0 and doc_id is not null").groupBy(*key).agg(
-        F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "copies")
-    texts = stored(described.join(copies.select("rep", *key), key, "inner").where("doc_id = rep").dropDuplicates(["rep"])
-                   .select("rep", "sketch"), "representatives")
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).withColumn("rep", F.monotonically_increasing_id()), "copies")
+    texts = stored(described.join(copies.select("rep", *key, F.col("doc_id").alias("first")), key).where("doc_id = first")
+                   .dropDuplicates(["rep"]).select("rep", "sketch"), "representatives")
     runs = min(SKETCH, math.ceil(math.log(1 - recall) / math.log(1 - SIMILAR[0] / SIMILAR[1])) + 2)
     families = connected_groups(candidate_links(texts, runs)).select(F.col("member").alias("rep"), F.col("smallest").alias("family"))
-    members = stored(families.join(copies.select("rep", "copies"), "rep"), "families")
+    members = stored(families.join(copies.select("rep", "doc_id", "sum", "copies"), "rep"), "families")
     compared = stored(compare_families(members, docs), "compared")
-    classes = connected_groups(compared.select(F.col("rep").alias("a"), F.col("nearest").alias("b")))
-    found = compared.groupBy("rep").agg(F.sum("links").alias("links")).join(
-        classes.withColumnRenamed("member", "rep"), "rep", "left")
+    grouped = stored(connected_groups(compared.select(F.col("rep").alias("a"), F.col("nearest").alias("b")))
+                     .withColumnRenamed("member", "rep"), "classes")
+    least = grouped.join(copies.select("rep", "doc_id"), "rep").groupBy("smallest").agg(F.min("doc_id").alias("class_id"))
+    classes = grouped.join(least, "smallest").select("rep", "class_id")
+    found = compared.groupBy("rep").agg(F.sum("links").alias("links")).join(classes, "rep", "left")
     groups = copies.join(found, "rep", "left").select(
-        *key, F.coalesce("smallest", "rep").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        *key, F.coalesce("class_id", "doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     known = F.col("doc_id").isNotNull()
     return described.drop("sketch").join(groups, key, "left").select(
         "doc_id", F.when(known, F.coalesce("class_id", "doc_id")).alias("class_id"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -175,6 +176,24 @@ def dotted_address(r: Rewritten) -> Rewritten:
     return r.rewrite(WORDED_DOT if "@" in r.text else NUMBER_DOT, lambda m: ".")
 
 
+def joined_ranges(ranges: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that ``ranges`` cover, in order and without overlaps."""
+    starts, ends = [], []
+    for start, end in sorted(ranges):
+        if ends and start < ends[-1]:
+            ends[-1] = max(end, ends[-1])
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def meets(joined: tuple[list[int], list[int]], start: int, end: int) -> bool:
+    """Whether the range from ``start`` to ``end`` overlaps one of :func:`joined_ranges`."""
+    before = bisect_left(joined[0], end)
+    return before > 0 and joined[1][before - 1] > start
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Personal data that only the rewritten text shows, as spans of ``text``; none overlaps ``plain``.
 
@@ -190,18 +209,18 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     if not (worded or spelled or odd):
         return []
     r = r or Rewritten.of(text)
-    taken, found = [(a, b) for _, a, b in plain], []
+    found = []
     for least in (1, LONG_RUN) if spelled else (None,):
         new = r.rewrite(SPELLED, lambda m: spelled_digits(m, least)) if spelled else r
         if worded:
             new = dotted_address(new)
         if new.text == text:
             continue
+        taken = joined_ranges([(a, b) for _, a, b in (*plain, *found)])
         for kind, a, b in plain_spans(new.text):
             start, end = new.starts[a], new.ends[b - 1]
-            if text[start:end] != new.text[a:b] and not any(x < end and start < y for x, y in taken):
+            if text[start:end] != new.text[a:b] and not meets(taken, start, end):
                 found.append((kind, start, end))
-        taken += [(a, b) for _, a, b in found]
     return found
 
 

@@ -37,13 +37,14 @@ class Space:
     """The added coordinate and the pivots. ``reach`` is the largest squared length of any vector."""
 
     width: int
-    reach: int
+    reach: float
     pivots: np.ndarray
 
     def matrix(self, vectors) -> np.ndarray:
         """Whole-number vectors as rows, shorter ones filled up with zeros.
 
-        No inner product exceeds ``reach``, so below 2**53 floating-point arithmetic is exact and used.
+        No inner product exceeds ``reach``, so below 2**53 floating-point arithmetic is exact and used. Beyond it
+        whole numbers of 64 bits are, which hold any score that is itself one.
         """
         rows = np.zeros((len(vectors), self.width), dtype=float if self.reach < 2 ** 53 else np.int64)
         for row, vector in zip(rows, vectors):
@@ -77,10 +78,10 @@ def usable_vectors(table: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 def make_space(vectors: DataFrame) -> tuple[Space, np.ndarray, np.ndarray]:
     """The space of ``vectors``, and the ids and rows of the probes. Both samples are those of lowest hash."""
-    square = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x)
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     size = vectors.agg(F.max(F.size("vector")).alias("width"), F.max(square).alias("reach")).first()
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).collect()
-    space = Space(size["width"] or 0, size["reach"] or 0, np.zeros((0, size["width"] or 0)))
+    space = Space(size["width"] or 0, size["reach"] or 0.0, np.zeros((0, size["width"] or 0)))
     rows = space.matrix([r["vector"] for r in sample])
     return Space(space.width, space.reach, rows[:PIVOTS]), np.array([r["vec_id"] for r in sample], dtype=np.int64), rows
 
@@ -181,6 +182,7 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 5, vec_id: s
     ``vector`` holds whole numbers; ``is_query`` selects the queries by ``vec_id``. Ties go to the smaller
     id; with fewer than ``k`` other rows all are returned. Rows with a null id, a null vector or a null part take no
     part. Rows that repeat an id count as one, with the smallest of their vectors.
+    Components may have any size for which the scores between different rows fit a long.
     A shorter vector counts as filled up with zeros. An empty table gives an empty result.
     """
     vectors = stored(usable_vectors(table, vec_id, vector), "vectors")

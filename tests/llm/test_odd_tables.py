@@ -61,5 +61,6 @@ def test_pipeline_stages_on_odd_and_empty_documents(spark, odd, tmp_path):
         for name, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, docs, str(tmp_path)).columns == docs.columns, name
             stage(spark, docs, str(tmp_path)).write.format("noop").mode("overwrite").save()
-    encoded = corpus_pipeline.STAGES[-1][1](spark, odd.drop("ids"), str(tmp_path))
-    assert encoded.count() == odd.count()
+    encoded = corpus_pipeline.STAGES[-1][1](spark, odd, str(tmp_path))
+    encoded.write.parquet(str(tmp_path / "encoded"))
+    assert encoded.count() == odd.count() and encoded.schema["ids"].dataType.simpleString() == "array<int>"
