@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's piece ids and whether they decode to its text."""
-    return pieces.encode_pieces(docs, MODEL, keep=tuple(docs.columns))
+    """Add each document's piece ids and whether they decode to its text, in place of older columns of these names."""
+    return pieces.encode_pieces(docs, MODEL, keep=tuple(c for c in docs.columns if c.lower() not in ("ids", "restored")))
 
 
 STAGES = [
