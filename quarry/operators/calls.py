@@ -162,6 +162,11 @@ def caller_home_mismatches(calls: DataFrame, subscribers: DataFrame) -> DataFram
     return joined.where(differs).groupBy("recorded", "home").agg(F.sum("n").cast("bigint").alias("calls"))
 
 
+def known_time(epoch_ms: str) -> Column:
+    """True for epoch milliseconds other than 0 (time unknown) in the years 1 to 9999."""
+    return (F.col(epoch_ms) != 0) & F.col(epoch_ms).between(_FIRST_MS, _LAST_MS)
+
+
 def utc_day(epoch_ms: str) -> F.Column:
     """UTC calendar date of epoch milliseconds in any session time zone; null outside the years 1 to 9999."""
     ms = F.col(epoch_ms)

@@ -7,7 +7,7 @@ once per qualifying win row, so two qualifying wins double it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,3 +61,28 @@ def win_rates(applications: DataFrame, winners: DataFrame, since: str = "201601"
     return (entrants.join(won, draw, "left").groupBy("multiplier")
             .agg(F.count(F.lit(1)).alias("entrants"), F.count("won").alias("winners"))
             .withColumn("win_rate", F.col("winners") / F.col("entrants")))
+
+
+def irregular_wins(winners: DataFrame, applications: DataFrame) -> DataFrame:
+    """``carNum, batchNum, copies, entered, earlier_win, later_entries`` of every win that looks irregular.
+
+    A win is irregular if it is listed more than once, had no entry in its draw, follows an earlier win of the
+    same code, or is followed by later entries. Codes lose surrounding spaces and months their hyphens first.
+    A null code is a win of its own that matches no other row.
+
+    Entries are counted per code and draw before they meet the wins, so a code costs one row per draw.
+    """
+    def cleaned(rows: DataFrame) -> DataFrame:
+        draw = [F.trim("carNum").alias("carNum"), F.replace("batchNum", F.lit("-"), F.lit("")).alias("batchNum")]
+        return rows.groupBy(*draw).agg(F.count(F.lit(1)).alias("n"))
+
+    wins = cleaned(winners).withColumnRenamed("n", "copies")
+    first = Window.partitionBy("carNum")
+    wins = wins.withColumn("first", F.min("batchNum").over(first)).withColumn(
+        "earlier_win", F.when(F.col("carNum").isNotNull() & (F.col("first") < F.col("batchNum")), F.col("first"))).drop("first")
+    entries = cleaned(applications).withColumnRenamed("batchNum", "draw")
+    met = wins.join(entries, "carNum", "left").groupBy("carNum", "batchNum", "copies", "earlier_win").agg(
+        F.coalesce(F.max(F.col("draw") == F.col("batchNum")), F.lit(False)).alias("entered"),
+        F.coalesce(F.sum(F.when(F.col("draw") > F.col("batchNum"), F.col("n"))), F.lit(0)).alias("later_entries"))
+    return met.where("copies > 1 OR NOT entered OR earlier_win IS NOT NULL OR later_entries > 0").select(
+        "carNum", "batchNum", "copies", "entered", "earlier_win", "later_entries")

@@ -40,6 +40,16 @@ SELECT CAST(multiplier AS BIGINT) AS multiplier, CAST(count(*) AS BIGINT) AS ent
 FROM w GROUP BY multiplier
 """
 
+LOTTERY_WINNER_AUDIT_SQL = """
+WITH a AS (SELECT trim(carNum, ' ') AS c, replace(batchNum, '-', '') AS b FROM plate_applications),
+w AS (SELECT trim(carNum, ' ') AS c, replace(batchNum, '-', '') AS b, count(*) AS copies FROM plate_winners GROUP BY ALL),
+r AS (SELECT c, b, copies, EXISTS (SELECT 1 FROM a WHERE a.c = w.c AND a.b = w.b) AS entered,
+             (SELECT min(o.b) FROM w o WHERE o.c = w.c AND o.b < w.b) AS earlier_win,
+             (SELECT count(*) FROM a WHERE a.c = w.c AND a.b > w.b) AS later_entries FROM w)
+SELECT c AS carNum, b AS batchNum, copies, entered, earlier_win, later_entries FROM r
+WHERE copies > 1 OR NOT entered OR earlier_win IS NOT NULL OR later_entries > 0
+"""
+
 
 def lottery_multiplier_histogram(spark: SparkSession, root: str, since: str = SINCE) -> DataFrame:
     """How many winning applicants since ``since`` had each multiplier, by multiplier ascending."""
@@ -62,3 +72,8 @@ def lottery_entries_per_draw(spark: SparkSession, root: str) -> DataFrame:
 def lottery_win_rate_by_multiplier(spark: SparkSession, root: str, since: str = SINCE) -> DataFrame:
     """Whether more entries win more often: entrants, winners and win rate per multiplier."""
     return lottery.win_rates(read(spark, root, "plate_applications"), read(spark, root, "plate_winners"), since)
+
+
+def lottery_winner_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Wins that look irregular: not entered, listed or won more than once, or entered again afterwards."""
+    return lottery.irregular_wins(read(spark, root, "plate_winners"), read(spark, root, "plate_applications"))
