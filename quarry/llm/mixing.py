@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored, word_count
+from quarry.llm.tables import word_count
 from quarry.llm.texts import WORD_PATTERN
 from quarry.plans import read
+from quarry.sinks.files import stored
 
 BLOCK_WORDS = 1024
 SLOTS_PER_SHARD = 4096

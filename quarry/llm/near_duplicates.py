@@ -22,10 +22,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_groups
-from quarry.llm.tables import stored
 from quarry.llm.texts import map_texts
+from quarry.operators.groups import connected_groups
 from quarry.plans import read
+from quarry.sinks.files import stored
 
 SHINGLE_WORDS = 5
 # Two texts are near duplicates when the index is at least SIMILAR[0] / SIMILAR[1].

@@ -14,8 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored, word_count
+from quarry.llm.tables import word_count
 from quarry.plans import read
+from quarry.sinks.files import stored
 
 ROWS_PER_CELL = 2048
 # Groups with more than this share of all rows or bytes are packed over the whole shards. At most twice its

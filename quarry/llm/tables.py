@@ -1,23 +1,11 @@
-"""Intermediate tables and native word counts shared by the corpus operators."""
+"""Word counts with built-in functions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import WORD_PATTERN
-from quarry.session import scratch_path
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the session's shared checkpoint folder and read back.
-
-    Later steps then read the table instead of repeating the work behind it, also after an executor is
-    lost. The folder belongs to the session's owner, who clears it when its results are no longer read.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def word_count(text: Column) -> Column:

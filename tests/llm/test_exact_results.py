@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from quarry.llm import (line_quality, mixing, near_duplicates, personal_data, quality_rules, repeated_passages, sharding,
                         token_counts, vector_search)
-from quarry.llm.components import connected_groups
 from quarry.llm.pieces import PieceTable, load_pieces
 from quarry.llm.suffix_array import first_occurrences, suffix_array
 from quarry.llm.texts import WORD
+from quarry.operators.groups import connected_groups
 from quarry.plans import read
 
 SYLLABLES = ["ra", "to", "mi", "ke", "lu", "sna", "é", "ver"]
