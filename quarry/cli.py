@@ -17,14 +17,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import calls, lottery, staff, streams, warehouse, words
+from quarry.plans import calls, lottery, staff, streams, traffic, warehouse, words
 from quarry.session import build_session
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the plan modules: public functions taking ``(spark, root)``."""
     found = {}
-    for module in (calls, lottery, staff, streams, warehouse, words):
+    for module in (calls, lottery, staff, streams, traffic, warehouse, words):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
