@@ -62,9 +62,11 @@ class Hashes:
         return mixed((self.sums[ends] - self.sums[begins]) * self.down[begins])
 
 
-def stretches(docs: np.ndarray, texts: list[bytes]) -> dict[str, np.ndarray]:
+def stretches(docs: np.ndarray, begins: np.ndarray, texts: list[bytes]) -> dict[str, np.ndarray]:
     """The stretches of some texts: document, first and last window, anchor and content hashes.
 
+    A text can be a part of its document's; ``begins`` says where in it each one starts.
+
     ``settled`` stretches equal an earlier one of the same call; neighbouring ones are joined.
     """
     text = np.frombuffer(b"".join(texts), dtype=np.uint8)
@@ -92,14 +94,14 @@ def stretches(docs: np.ndarray, texts: list[bytes]) -> dict[str, np.ndarray]:
     last = np.append(first[1:], len(start)) - 1
     doc, low, high = window_doc[first], start[first], start[last]
     key, content = grams[anchor[first]], hashes.of(low, high + WINDOW)
-    place = (end - size)[doc]
+    place = (end - size - begins)[doc]
     earliest = np.unique(key ^ (content * np.uint64(BASE)), return_index=True, return_inverse=True)
     same = earliest[1][earliest[2]]
     settled = (docs[doc] != docs[doc[same]]) | (low - place != low[same] - place[same])
     # Joined stretches get a hash of their own, which keeps them apart and spreads them evenly.
     head = ~settled | np.concatenate([[True], ~settled[:-1] | (doc[1:] != doc[:-1])])
     tail = np.append(np.flatnonzero(head)[1:], len(head)) - 1
-    own = mixed(key + docs[doc].astype(np.uint64) * np.uint64(BASE) + low.astype(np.uint64))
+    own = mixed(key + docs[doc].astype(np.uint64) * np.uint64(BASE) + (low - place).astype(np.uint64))
     return {"doc": docs[doc][head], "low": (low - place)[head], "high": high[tail] - place[head],
             "key": np.where(settled, own, key)[head].view(np.int64), "content": content[head].view(np.int64),
             "settled": settled[head]}
@@ -109,15 +111,20 @@ STRETCH = pa.schema([("doc", pa.int64()), ("low", pa.int64()), ("high", pa.int64
                      ("content", pa.int64()), ("settled", pa.bool_())])
 
 
-def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of all texts of at least one window, some texts at a time."""
+def find_stretches(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The stretches of all texts of at least one window, some texts at a time.
+
+    Long texts are cut into parts that share the bytes of one window but the last, so each window is in one part.
+    """
     for batch in batches:
-        texts = sorted((d, t.encode()) for d, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        whole = sorted((d, t.encode()) for d, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        texts = [(d, begin, t[begin:begin + chunk_bytes + WINDOW - 1]) for d, t in whole
+                 for begin in range(0, len(t) - WINDOW + 1, chunk_bytes)]
         while texts:
-            size = np.cumsum([len(t) for _, t in texts])
-            some = max(1, int(np.searchsorted(size, CHUNK_BYTES)))
+            size = np.cumsum([len(t) for *_, t in texts])
+            some = max(1, int(np.searchsorted(size, chunk_bytes)))
             chunk, texts = texts[:some], texts[some:]
-            found = stretches(np.array([d for d, _ in chunk], dtype=np.int64), [t for _, t in chunk])
+            found = stretches(*(np.array([c[i] for c in chunk], dtype=np.int64) for i in (0, 1)), [t for *_, t in chunk])
             yield pa.RecordBatch.from_arrays([pa.array(found[f.name], f.type) for f in STRETCH], schema=STRETCH)
 
 
@@ -158,10 +165,11 @@ def cut_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc", "low", "key", "bytes"])
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
+def repeated_windows(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``doc, low, high``: runs of windows of ``docs`` (``doc, text``) whose bytes occur earlier."""
     long_enough = docs.where(F.col("doc").isNotNull() & (F.octet_length("text") >= WINDOW))
-    found = long_enough.mapInArrow(find_stretches, "doc long, low long, high long, key long, content long, settled boolean")
+    found = long_enough.mapInArrow(
+        lambda batches: find_stretches(batches, chunk_bytes), "doc long, low long, high long, key long, content long, settled boolean")
     anchor, equal = Window.partitionBy("key"), Window.partitionBy("key", "content")
     met = found.withColumn("contested", F.min("content").over(anchor) != F.max("content").over(anchor)) \
         .withColumn("repeat", F.col("settled") | (F.struct("doc", "low") != F.min(F.struct("doc", "low")).over(equal)))
@@ -196,17 +204,17 @@ def without_runs(text: bytes, runs) -> tuple[bytes, int]:
     return b"".join([*kept, text[max(done, 0):]]), spans
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` of every row of ``docs`` (``doc_id`` long, ``text``).
 
     Removes each byte covered by 100 bytes that also start earlier: in a document with a smaller id, or
     further ahead in the same one. ``kept`` holds the other bytes; a cut can split a character. Null texts
     count as empty. Rows with a null id are kept whole and compared with nothing; rows that repeat an id
     count as one document, and what is removed from one is removed from all. An empty table gives an empty
-    result; extra columns are ignored.
+    result; extra columns are ignored. ``chunk_bytes`` of text are searched at once, which bounds the memory.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = repeated_windows(docs).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
+    runs = repeated_windows(docs, chunk_bytes).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -42,13 +42,14 @@ def test_suffix_arrays_of_random_strings():
                 assert first_occurrences(text, windows, 12).tolist() == [seen.setdefault(raw[i:i + 12], i) for i in windows]
 
 
-def test_repeated_bytes_go_and_first_ones_stay(spark, monkeypatch):
+@pytest.mark.parametrize("chunk_bytes", [repeated_passages.CHUNK_BYTES, 150])
+def test_repeated_bytes_go_and_first_ones_stay(spark, monkeypatch, chunk_bytes):
     rng = random.Random(3)
     passages = [prose(rng, 40) for _ in range(4)]
     texts = [prose(rng, rng.randint(0, 60)) + rng.choice(passages)[rng.randint(0, 50):] + prose(rng, rng.randint(0, 30))
              for _ in range(60)] + ["ab " * 300, "z" * 500, passages[0], passages[0]]
     monkeypatch.setattr(repeated_passages, "STRETCHES_PER_SHARD", 8)  # also compare across shards
-    got = {r["doc_id"]: r for r in repeated_passages.remove_repeats(documents(spark, texts)).collect()}
+    got = {r["doc_id"]: r for r in repeated_passages.remove_repeats(documents(spark, texts), chunk_bytes).collect()}
     seen = set()
     for i, text in enumerate(texts):
         raw = text.encode()
