@@ -29,6 +29,7 @@ CHUNK_BYTES = 1 << 20
 SHARD_BYTES = 2 << 20
 # Different stretches around one anchor that are compared in one shard; more are split over shards.
 STRETCHES_PER_SHARD = 4096
+SEEN = 1 << 20  # stretches that a task remembers
 
 BASE = 0x9E3779B97F4A7C15
 PLACE = np.uint64((1 << 32) - 1)
@@ -62,12 +63,33 @@ class Hashes:
         return mixed((self.sums[ends] - self.sums[begins]) * self.down[begins])
 
 
-def stretches(docs: np.ndarray, begins: np.ndarray, texts: list[bytes]) -> dict[str, np.ndarray]:
+class Seen:
+    """The earliest places at which a task met recent stretches, in a table of fixed size.
+
+    A passage found in many documents then leaves each task a few times, not once per document. A stretch that
+    another one has pushed out of the table is only sent again.
+    """
+
+    def __init__(self, size: int = SEEN):
+        self.rows = np.full((size, 4), np.iinfo(np.int64).max)
+
+    def earlier(self, key: np.ndarray, content: np.ndarray, doc: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """Whether each of some different stretches was met at an earlier place; the others are remembered."""
+        slot = (mixed(key ^ content) % np.uint64(len(self.rows))).astype(np.int64)
+        new = np.column_stack([key.view(np.int64), content.view(np.int64), doc, low])
+        old = self.rows[slot]
+        before = (old[:, 2] < doc) | ((old[:, 2] == doc) & (old[:, 3] < low))
+        found = (old[:, :2] == new[:, :2]).all(axis=1) & before
+        self.rows[slot[~found]] = new[~found]
+        return found
+
+
+def stretches(docs: np.ndarray, begins: np.ndarray, texts: list[bytes], seen: Seen) -> dict[str, np.ndarray]:
     """The stretches of some texts: document, first and last window, anchor and content hashes.
 
     A text can be a part of its document's; ``begins`` says where in it each one starts.
 
-    ``settled`` stretches equal an earlier one of the same call; neighbouring ones are joined.
+    ``settled`` stretches equal an earlier one of the same call or in ``seen``; neighbouring ones are joined.
     """
     text = np.frombuffer(b"".join(texts), dtype=np.uint8)
     size = np.array([len(t) for t in texts])
@@ -98,6 +120,8 @@ def stretches(docs: np.ndarray, begins: np.ndarray, texts: list[bytes]) -> dict[
     earliest = np.unique(key ^ (content * np.uint64(BASE)), return_index=True, return_inverse=True)
     same = earliest[1][earliest[2]]
     settled = (docs[doc] != docs[doc[same]]) | (low - place != low[same] - place[same])
+    one = np.flatnonzero(~settled)
+    settled[one] = seen.earlier(key[one], content[one], docs[doc[one]], (low - place)[one])
     # Joined stretches get a hash of their own, which keeps them apart and spreads them evenly.
     head = ~settled | np.concatenate([[True], ~settled[:-1] | (doc[1:] != doc[:-1])])
     tail = np.append(np.flatnonzero(head)[1:], len(head)) - 1
@@ -116,6 +140,7 @@ def find_stretches(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Itera
 
     Long texts are cut into parts that share the bytes of one window but the last, so each window is in one part.
     """
+    seen = Seen()
     for batch in batches:
         whole = sorted((d, t.encode()) for d, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
         texts = [(d, begin, t[begin:begin + chunk_bytes + WINDOW - 1]) for d, t in whole
@@ -124,7 +149,7 @@ def find_stretches(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Itera
             size = np.cumsum([len(t) for *_, t in texts])
             some = max(1, int(np.searchsorted(size, chunk_bytes)))
             chunk, texts = texts[:some], texts[some:]
-            found = stretches(*(np.array([c[i] for c in chunk], dtype=np.int64) for i in (0, 1)), [t for *_, t in chunk])
+            found = stretches(*(np.array([c[i] for c in chunk], dtype=np.int64) for i in (0, 1)), [t for *_, t in chunk], seen)
             yield pa.RecordBatch.from_arrays([pa.array(found[f.name], f.type) for f in STRETCH], schema=STRETCH)
 
 
