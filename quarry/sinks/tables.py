@@ -7,6 +7,7 @@ caller chooses (and that other writers can append to directly).
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,6 +78,31 @@ def append_partitioned(df: DataFrame, name: str, keys: Sequence[str]) -> None:
     df.select(*others, *keys).hint("rebalance", *map(F.col, keys)).write.insertInto(name, overwrite=False)
 
 
+def replace_partitions(df: DataFrame, name: str, key: str, values: Sequence[str]) -> None:
+    """Replace the partitions of an ORC table in which ``key``, its only partition column, has one of ``values``.
+
+    ``df`` holds their new rows; other rows of it are ignored. All new files are written first, and then each
+    partition is pointed to its own, in one step of the catalog. A run that fails leaves every partition as it was
+    or fully replaced, and can be repeated. A partition without new rows ends up empty. The files replaced stay in
+    storage, for reads still under way; the table's owner clears them. Appends to these partitions must wait.
+    """
+    spark, values = df.sparkSession, sorted(set(values))
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    folder = f"{detail}/replaced-{uuid.uuid4().hex[:12]}"
+    columns = [c for c in spark.table(name).columns if c != key]
+    kind = spark.table(name).schema[key].dataType
+    chosen = df.where(F.col(key).isin([F.lit(v).cast(kind) for v in values]))
+    for value in values:  # every folder exists, also without rows
+        spark.createDataFrame([], chosen.select(*columns).schema).write.orc(f"{folder}/{key}={value}")
+    chosen.select(*columns, key).hint("rebalance", F.col(key)).write.mode("append").partitionBy(key).orc(folder)
+    for value in values:
+        partition = f"PARTITION ({key} = {_quote(value)})"
+        there = spark.sql(f"SHOW PARTITIONS {name} {partition}").take(1)
+        change = f"{partition} SET" if there else f"ADD {partition}"
+        spark.sql(f"ALTER TABLE {name} {change} LOCATION {_quote(f'{folder}/{key}={value}')}")
+    spark.catalog.refreshTable(name)
+
+
 def write_table_compressed(df: DataFrame, name: str, codec: str, location: str | None = None) -> None:
     """Write ``df`` as a new ORC table whose files use ``codec`` (for example snappy, zlib, lzo, zstd)."""
     writer = df.write.format("orc").option("compression", codec)
