@@ -60,11 +60,14 @@ def parse_call_json(value: Column | str) -> Column:
 def ends_as_object(value: Column | str) -> Column:
     """True when the text is one JSON object with nothing but white space after it.
 
-    The parser stops at the end of the first value. As the only element of an array, and as the only
-    member of an object, the text must also leave both of them well formed.
+    The parser stops at the end of the first value. That is the end of the text if its only closing brace is there.
+    Otherwise the text, as the only element of an array and as the only member of an object, must also leave
+    both of them well formed.
     """
     col = F.col(value) if isinstance(value, str) else value
-    return (col.rlike("\\}[ \\t\\r\\n]*\\z")
+    flat = col.rlike("\\A\\{[^}]*+\\}[ \\t\\r\\n]*\\z")
+    return F.when(flat, F.lit(True)).otherwise(
+            col.rlike("\\}[ \\t\\r\\n]*\\z")
             & F.coalesce(F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1, F.lit(False))
             & F.get_json_object(F.concat(F.lit('{"m":'), col, F.lit("}")), "$.m").isNotNull())
 
