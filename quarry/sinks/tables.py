@@ -85,8 +85,11 @@ def replace_partitions(df: DataFrame, name: str, key: str, values: Sequence[str]
     partition is pointed to its own, in one step of the catalog. A run that fails leaves every partition as it was
     or fully replaced, and can be repeated. A partition without new rows ends up empty. The files replaced stay in
     storage, for reads still under way; the table's owner clears them. Appends to these partitions must wait.
+    A table whose rows are not in catalog partitions, as a stream's file writer leaves them, is refused.
     """
     spark, values = df.sparkSession, sorted(set(values))
+    if not spark.sql(f"SHOW PARTITIONS {name}").take(1) and not spark.table(name).isEmpty():
+        raise ValueError(f"{name} has rows outside the catalog's partitions")
     detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
     folder = f"{detail}/replaced-{uuid.uuid4().hex[:12]}"
     columns = [c for c in spark.table(name).columns if c != key]
