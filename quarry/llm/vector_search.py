@@ -6,7 +6,8 @@ sorted and cut into blocks, so a block is an annulus around a pivot. A query vis
 pivot from its own distance outwards and stops where no vector can be near enough to beat its best so far.
 
 Neighbouring annuli form a ring and queries form packs. A task compares one ring with some packs that may find
-answers in it, so its memory is bounded whatever the number of vectors, queries or equal vectors.
+answers in it, so its memory is bounded whatever the number of vectors, queries or equal vectors. Only the
+bounds of rings and the list of tasks, a few numbers for some ten thousand vectors, are sent to all executors.
 """
 
 from __future__ import annotations
@@ -192,11 +193,12 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 5, vec_id: s
     packs = stored(pack_queries(vectors.where(is_query), space, probe_ids, probes, k), "packs")
     parts = 1 + packs.where("pivot = 0").count() // PACKS_PER_TASK
     rings = annuli.groupBy("pivot", "ring").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    visits = (packs.withColumn("part", F.pmod(F.xxhash64("pack"), F.lit(parts))).join(rings, "pivot")
+    visits = (packs.withColumn("part", F.pmod(F.xxhash64("pack"), F.lit(parts))).join(F.broadcast(rings), "pivot")
               .where((F.col("near") <= F.col("high")) & (F.col("low") <= F.col("far"))).drop("low", "high"))
     task = ["pivot", "ring", "part"]
     wanted = visits.select(*[F.col(c).alias(f"in_{c}") for c in task]).distinct()
-    visited = wanted.join(annuli.withColumnsRenamed({"pivot": "in_pivot", "ring": "in_ring"}), ["in_pivot", "in_ring"])
+    visited = F.broadcast(wanted).join(annuli.withColumnsRenamed({"pivot": "in_pivot", "ring": "in_ring"}),
+                                       ["in_pivot", "in_ring"])
 
     def search(packs: pd.DataFrame, annuli: pd.DataFrame) -> pd.DataFrame:
         low, high = annuli["low"].to_numpy(), annuli["high"].to_numpy()
